@@ -156,11 +156,12 @@ def zorder(table: VersionedTable, columns: list[str], num_files: int | None = No
 def retained_snapshots(table: VersionedTable, cutoff: dt.datetime) -> set[str]:
     """Snapshots used by a version that was current after ``cutoff``, or now."""
     commits = table.commits()
-    keep = {commits[-1].snapshot}
+    keep = set()
     for i, c in enumerate(commits):
         ended = commits[i + 1].timestamp if i + 1 < len(commits) else None
         if ended is None or ended > cutoff:
             keep.add(c.snapshot)
+            keep.update(folder for folder, _, _ in c.deltas)
     return keep
 
 
@@ -185,7 +186,7 @@ def vacuum(table: VersionedTable, now: dt.datetime | None = None,
     cutoff = now - dt.timedelta(hours=retention_hours)
     commits = list(table.commits())
     keep = retained_snapshots(table, cutoff)
-    known = {c.snapshot for c in commits}
+    known = {c.snapshot for c in commits} | {f for c in commits for f, _, _ in c.deltas}
     fs, root = hadoop_fs(table.spark, table.snapshot_dir)
     deleted = []
     if fs.exists(root):
@@ -203,7 +204,7 @@ def vacuum(table: VersionedTable, now: dt.datetime | None = None,
     table.publish_existing(current.snapshot, current.schema, "VACUUM",
                            {"retentionHours": retention_hours, "deletedSnapshots": len(deleted)},
                            num_rows=current.num_rows)
-    rows = [(c.version, table.snapshot_exists(c.snapshot)) for c in commits]
+    rows = [(c.version, table.commit_readable(c)) for c in commits]
     return table.spark.createDataFrame(rows, "version bigint, readable boolean")
 
 
