@@ -105,8 +105,11 @@ def rank_bucket(df: DataFrame, column: str, bits: int = 8, sample_rows: int = 10
             if not bounds or b > bounds[-1]:
                 bounds.append(b)
     ref = f"`{column}`"
-    return F.expr(f"CASE WHEN {ref} IS NULL THEN 0 "
-                  f"ELSE {_rank_tree(ref, bounds, 0, len(bounds))} + 1 END")
+    # Spread the ranks over every slot, so few distinct values still use the
+    # high bits that dominate the interleaved key.
+    scale = (slots - 1) / max(1, len(bounds))
+    return F.expr(f"CASE WHEN {ref} IS NULL THEN 0 ELSE 1 + CAST(floor("
+                  f"({_rank_tree(ref, bounds, 0, len(bounds))}) * {scale!r}) AS INT) END")
 
 
 def interleave_bits(buckets: list[Column], bits: int = 8) -> Column:
