@@ -13,9 +13,9 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from aurum.functions import cleaners as C
+from aurum.operators.frames import derive_column, replace_columns, select_columns
 
 Rule = Callable[[], Column]
 
@@ -184,16 +184,24 @@ def clean(spec: GoldSpec, df: DataFrame) -> DataFrame:
     """Apply a spec's column rules in one projection, keeping every other column.
 
     No rule reads another rule's output, so all rewrites go into a single
-    ``withColumns``; Catalyst collapses it into the scan's projection.
+    ``withColumns``; Catalyst collapses it into the scan's projection.  A rule
+    whose column is not in the landing frame adds it (the claim ``Amount`` is
+    derived from ``ClaimAmount``, which is kept).
     """
-    return df.withColumns({name: rule() for name, rule in spec.rules.items()})
+    rules = {name: rule() for name, rule in spec.rules.items()}
+    in_place = {k: v for k, v in rules.items() if k in df.columns}
+    out = replace_columns(df, in_place)
+    for name, expr in rules.items():
+        if name not in in_place:
+            out = derive_column(out, name, expr)
+    return out
 
 
 def gold_frame(spec: GoldSpec, df: DataFrame) -> DataFrame:
     """The cleaned frame with exactly the gold table's columns, in order."""
-    return clean(spec, df).select(*spec.output_columns)
+    return select_columns(clean(spec, df), spec.output_columns)
 
 
 def with_loaded_at(spec: GoldSpec, df: DataFrame) -> DataFrame:
     """The cleaned gold columns plus the landing ``LoadedAt``."""
-    return clean(spec, df).select(*spec.output_columns, F.col("LoadedAt"))
+    return select_columns(clean(spec, df), spec.output_columns + ["LoadedAt"])

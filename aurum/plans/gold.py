@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aurum.functions.gold_rules import GOLD_SPECS, GoldSpec, gold_frame
 from aurum.session import hadoop_fs, run_dir
-from aurum.sources.landing import landing_path, read_landing
+from aurum.sources.landing import landing_path, read_landing, read_landing_csv
 from aurum.sources.warehouse import Warehouse
 
 GOLD_ORDER = ("customer", "agent", "product", "date_dim", "policy", "claim", "incident",
@@ -47,6 +47,12 @@ def load_gold_from_dir(spark: SparkSession, landing_dir: str, root: str, table:
     return load_gold(wh, spec, read_landing(spark, landing_dir, spec.landing))
 
 
+def load_gold_from_csv(spark: SparkSession, csv_path: str, root: str, table: str) -> DataFrame:
+    """Load one gold table from a headered landing CSV (every column text)."""
+    spec = GOLD_SPECS[table]
+    return load_gold(Warehouse(spark, root), spec, read_landing_csv(spark, csv_path))
+
+
 def _fresh_load(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     return load_gold_from_dir(spark, landing_dir, run_dir(spark, f"gold-{table}"), table)
 

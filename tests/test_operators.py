@@ -19,11 +19,14 @@ def test_skew_safe_join_equals_plain_join(spark):
     big = spark.createDataFrame(facts, "id int, k string")
     small = spark.createDataFrame([("HOT", "fleet"), ("a", "A"), ("b", "B"), ("c", None)],
                                   "k string, name string")
+    def key(r):
+        return tuple((v is None, "" if v is None else str(v)) for v in r)
+
     for how in ("left", "inner"):
-        want = sorted(big.join(small, "k", how).collect())
-        got = sorted(skew_safe_join(big, small, "k", how, hot=["HOT"]).select(
-            "k", "id", "name").collect())
-        assert [tuple(r) for r in got] == [tuple(r) for r in want]
+        want = sorted((tuple(r) for r in big.join(small, "k", how).collect()), key=key)
+        got = sorted((tuple(r) for r in skew_safe_join(big, small, "k", how, hot=["HOT"])
+                      .select("k", "id", "name").collect()), key=key)
+        assert got == want
 
 
 def test_rank_within_equals_window_rank(spark):

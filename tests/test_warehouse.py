@@ -121,3 +121,18 @@ def test_timeline_travel_restore_vacuum(spark, scratch):
                              retention_hours=0, force=True).collect())
     assert readable[1] and readable[5] and not readable[3] and not readable[4]
     assert table.read_version(5).count() == 3
+
+
+def test_csv_landing_round_trip(spark, scratch, sf001):
+    from aurum.plans.gold import load_gold_from_csv, load_gold_from_dir
+    csv = f"{scratch}/csv-{uuid.uuid4().hex[:8]}"
+    (spark.read.parquet(f"{sf001}/raw_customer.parquet").drop("LoadedAt")
+     .write.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").option("emptyValue", "").csv(csv))
+    from_csv = load_gold_from_csv(spark, csv, f"{scratch}/c1-{uuid.uuid4().hex[:8]}", "customer")
+    from_parquet = load_gold_from_dir(spark, sf001, f"{scratch}/c2-{uuid.uuid4().hex[:8]}",
+                                      "customer")
+    assert from_csv.schema == from_parquet.schema
+    assert from_csv.count() == from_parquet.count()
+    assert M.same_rows(from_csv.where("FullName IS NOT NULL AND FullName <> ''"),
+                       from_parquet.where("FullName IS NOT NULL AND FullName <> ''"))
