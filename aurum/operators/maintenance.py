@@ -259,7 +259,7 @@ def verify_rewrite(table: VersionedTable, before: int, after: int,
     ans_after = query(b)
     t2 = time.perf_counter()
     if ans_before != ans_after:
-        raise AssertionError("the reference query answers differently after the rewrite")
+        raise AssertionError("the check query answers differently after the rewrite")
     rows_equal = same_rows(a, b)
     return table.spark.createDataFrame(
         [(cb.num_files, ca.num_files, rows_equal, int((t1 - t0) * 1000), int((t2 - t1) * 1000))],

@@ -52,6 +52,6 @@ def rows_of_sql(con, sql: str, digits: int = 12) -> Counter:
 
 
 def compare(df, con, sql: str, digits: int = 12) -> tuple[Counter, Counter]:
-    """Rows only in Spark, rows only in the reference (empty when equal)."""
+    """Rows only in Spark, rows only in the SQL result (empty when equal)."""
     a, b = rows_of_spark(df, digits), rows_of_sql(con, sql, digits)
     return a - b, b - a
