@@ -241,7 +241,7 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
     return multiset_diff(a, b).isEmpty()
 
 
-def _reference_query(df: DataFrame) -> list:
+def _check_query(df: DataFrame) -> list:
     return sorted(
         df.groupBy("Channel").agg(F.count(F.lit(1)).alias("n"),
                                   F.sum(F.col("Amount").try_cast("decimal(38,6)")).alias("s"))
@@ -249,7 +249,7 @@ def _reference_query(df: DataFrame) -> list:
 
 
 def verify_rewrite(table: VersionedTable, before: int, after: int,
-                   query=_reference_query) -> DataFrame:
+                   query=_check_query) -> DataFrame:
     """Compare two versions: file counts, row multisets, and a query's time."""
     cb, ca = table.commit_for(before), table.commit_for(after)
     a, b = table.read_commit(cb), table.read_commit(ca)
