@@ -136,3 +136,20 @@ def test_csv_landing_round_trip(spark, scratch, sf001):
     assert from_csv.count() == from_parquet.count()
     assert M.same_rows(from_csv.where("FullName IS NOT NULL AND FullName <> ''"),
                        from_parquet.where("FullName IS NOT NULL AND FullName <> ''"))
+
+
+def test_warehouse_build_resumes_and_is_idempotent(spark, scratch, sf001):
+    from aurum.plans.gold import GOLD_ORDER, build_warehouse
+    root = f"{scratch}/build-{uuid.uuid4().hex[:8]}"
+    build_warehouse(spark, sf001, root, tables=GOLD_ORDER[:4])          # stopped after four
+    wh = Warehouse(spark, root)
+    before = {t: wh.table(f"gold.{t}").latest().version for t in GOLD_ORDER[:4]}
+    stats = {r.table_name: (r.row_count, r.column_count)
+             for r in build_warehouse(spark, sf001, root).collect()}
+    assert set(stats) == set(GOLD_ORDER)
+    assert stats["transaction"][1] == 8 and stats["customer"][1] == 9
+    after = {t: Warehouse(spark, root).table(f"gold.{t}").latest().version for t in GOLD_ORDER}
+    assert all(after[t] == before[t] for t in before)                   # not rebuilt
+    build_warehouse(spark, sf001, root)                                  # unchanged input
+    assert {t: Warehouse(spark, root).table(f"gold.{t}").latest().version
+            for t in GOLD_ORDER} == after
