@@ -92,3 +92,24 @@ k AS (SELECT *, CASE WHEN known IS NULL THEN 'unknown_policy' ELSE concat_ws(','
 SELECT TransactionID, PolicyNo, CustomerID, ProductID, policy_customer, policy_product, issue
 FROM k WHERE issue <> ''
 """
+
+
+def _profile_rows(table: str, landing: str) -> list[str]:
+    rows = []
+    for item in D.GOLD_SELECT[table]:
+        expr, _, name = item.rpartition(" AS ")
+        expr, name = (expr, name) if expr else (name, name)
+        raw = "ClaimAmount" if (table, name) == ("claim", "Amount") else name
+        rows.append(
+            f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {raw} IS NULL) AS raw_nulls, "
+            f"count(*) FILTER (WHERE ({expr}) IS NULL) AS clean_nulls, "
+            f"count(*) FILTER (WHERE {raw} IS NOT NULL AND ({expr}) IS NULL) AS lost "
+            f"FROM {landing}")
+    return rows
+
+
+LANDING_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    row for t in ("customer", "agent", "product", "date_dim", "policy", "claim", "incident",
+                  "renewal", "transaction")
+    for row in _profile_rows(t, "raw_date" if t == "date_dim" else f"raw_{t}"))
