@@ -1,19 +1,18 @@
-"""Connected components of records linked through shared keys.
-
-Records (say customers) are linked when they share a key value (an e-mail
-address, a phone number).  Instead of forming every pair of records that
-share a key (quadratic in the size of a shared-key group), the graph is kept
-bipartite: record -> key edges.  Labels then propagate in rounds:
-
-    key label    = min label of the records holding the key
-    record label = min(own label, labels of its keys)
-
-until no label changes.  Each round is two aggregations with map-side
-partial minima (so a key shared by many records costs one row per task) and
-two joins.  The labels are checkpointed to the cluster's checkpoint folder
-every round, so the lineage stays short and a lost executor only repeats the
-current round.  The final label of a record is the smallest record id of its
-component.
+"""Connected components of records linked by pairs or through shared keys.
+
+Records that share a key value (an e-mail address, a phone number) are linked
+to the smallest record with that value, so a key shared by many records costs
+one link per record instead of one per pair.
+
+The links are then rewritten in rounds of two steps until every record points
+straight at the smallest record of its component:
+
+* large star: the greater neighbours of a record move to its smallest neighbour;
+* small star: the smaller neighbours of a record move to the smallest of them.
+
+The number of rounds grows with the logarithm of the longest chain.  Each step
+is an aggregation with partial minima and one join, and each round is
+checkpointed, so the lineage stays short and a lost executor repeats one round.
 """
 
 from __future__ import annotations
@@ -24,27 +23,45 @@ from pyspark.sql import functions as F
 from aurum.session import shared_dir
 
 
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy("u").agg(F.min("v").alias("m"))
+    moved = links.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
+
+
+def component_labels(pairs: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(node, component) for every node in ``pairs`` that has a smaller linked node.
+
+    ``component`` is the smallest node of the component.  Nodes that are the
+    smallest of their component, and nodes without links, have no row.
+    """
+    shared_dir(pairs.sparkSession)  # make sure a reliable checkpoint folder is set
+    links = (pairs.where(F.col(a) != F.col(b))
+             .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint())
+    state = None
+    while True:
+        seen = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        if seen == state or seen[0] == 0:
+            return links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+        state = seen
+        links = _small_star(_large_star(links)).checkpoint()
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame, node: str = "node",
-                         key: str = "key", max_rounds: int = 200) -> DataFrame:
+                         key: str = "key") -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``edges`` holds (node, key) pairs; ``nodes`` every node (isolated ones
     included).  Returns (node, component).
     """
-    shared_dir(edges.sparkSession)  # make sure a reliable checkpoint folder is set
-    links = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).where(
-        F.col("k").isNotNull()).distinct().checkpoint()
-    labels = nodes.select(F.col(node).alias("n")).distinct().withColumn("c", F.col("n"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        key_label = (links.join(labels, "n").groupBy("k").agg(F.min("c").alias("kc")))
-        offered = (links.join(key_label, "k").groupBy("n").agg(F.min("kc").alias("oc")))
-        updated = (labels.join(offered, "n", "left")
-                   .select("n", F.least("c", F.coalesce("oc", "c")).alias("c"),
-                           (F.coalesce("oc", "c") < F.col("c")).alias("moved"))
-                   .checkpoint())
-        moved = updated.where("moved").limit(1).count()
-        labels = updated.drop("moved")
-        if moved == 0:
-            return labels.select(F.col("n").alias(node), F.col("c").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    held = edges.select(F.col(node).alias("a"), F.col(key).alias("k")).where(F.col("k").isNotNull())
+    first = held.groupBy("k").agg(F.min("a").alias("b"))
+    labels = component_labels(held.join(first, "k").select("a", "b"))
+    return (nodes.select(F.col(node).alias("node")).distinct().join(labels, "node", "left")
+            .select(F.col("node").alias(node), F.coalesce("component", "node").alias("component")))

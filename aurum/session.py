@@ -2,34 +2,47 @@
 
 Jobs never invent a machine-local folder.  Durable intermediate results and
 scratch warehouses go under the shared checkpoint folder the cluster names in
-``spark.checkpoint.dir``; only when that is unset (a laptop, a test) does the
-job fall back to a folder under ``spark.sql.warehouse.dir`` and register it as
-the checkpoint folder.
+``spark.checkpoint.dir``.  Only a session on one machine (a laptop, a test) may
+leave that unset; it then uses a folder under ``spark.sql.warehouse.dir``.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, set from the warehouse if unset."""
+    """The cluster's shared checkpoint folder, also set as Spark's checkpoint folder."""
     sc = spark.sparkContext
-    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        sc.setCheckpointDir(d)
-        return sc.getCheckpointDir() or d
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not folder:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(d)
-    return d.rstrip("/")
+        sc.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, under the shared folder."""
-    return f"{shared_dir(spark)}/aurum/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder for one run of a job, under the shared folder.
+
+    The folder lasts as long as the application: results are read from it lazily.
+    """
+    folder = f"{shared_dir(spark)}/aurum/{name}-{uuid.uuid4().hex[:12]}"
+    fs, path = hadoop_fs(spark, folder)
+    fs.mkdirs(path)
+    fs.deleteOnExit(path)
+    return folder
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back, so it is computed once."""
+    folder = run_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def hadoop_fs(spark: SparkSession, path: str):

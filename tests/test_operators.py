@@ -39,6 +39,21 @@ def test_rank_within_equals_window_rank(spark):
     assert got == want
 
 
+def test_rank_within_on_many_partitions(spark):
+    df = spark.range(0, 300_000, 1, 12).selectExpr("id", "id % 3 as g", "xxhash64(id) % 50000 as v")
+    want = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").asc_nulls_last())))
+    got = rank_within(df, "g", "v", descending=False)
+    assert got.count() == 300_000
+    assert got.join(want, "id").where("rank = r").count() == 300_000
+
+
+def test_connected_components_long_chain(spark):
+    links = [(f"N{i + d:04d}", f"k{i}") for i in range(1000) for d in (0, 1)]
+    nodes = spark.createDataFrame([(f"N{i:04d}",) for i in range(1002)], "node string")
+    got = connected_components(spark.createDataFrame(links, "node string, key string"), nodes)
+    assert {tuple(r) for r in got.groupBy("component").count().collect()} == {("N0000", 1001), ("N1001", 1)}
+
+
 def test_current_rows_picks_latest(spark):
     rows = [("x", 1, "old"), ("x", 3, "new"), ("x", 2, "mid"), ("y", 1, "only")]
     df = spark.createDataFrame(rows, "k string, LoadedAt int, v string")
