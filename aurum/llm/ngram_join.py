@@ -36,7 +36,7 @@ from aurum.llm.text_arrays import blocks, mix, shingle_hashes
 from aurum.operators.graph import component_labels
 from aurum.session import saved
 
-COUNTERS = 1 << 21
+COUNTERS = 1 << 22
 SLICES = 64
 BLOCK_SHINGLES = 2_000_000
 BROADCAST_ROWS = 500_000
@@ -92,7 +92,7 @@ def _commonness(docs: DataFrame, size: int) -> np.ndarray:
     for row in parts:  # one row for each slice: COUNTERS bytes in all
         sizes[row.slice * COUNTERS // SLICES:][:COUNTERS // SLICES] = np.frombuffer(row.size, np.uint8)
     usual = int(np.median(sizes))
-    return np.maximum(sizes.astype(np.int16) - usual - 4, 0).astype(np.uint8)
+    return np.maximum(sizes.astype(np.int16) - usual - 1, 0).astype(np.uint8)
 
 
 def _prefixes(common, size: int, percent: int):
@@ -106,7 +106,7 @@ def _prefixes(common, size: int, percent: int):
                 order = np.lexsort((part, rank)) if rank.any() else np.arange(n)
                 base = n + percent * n // -100
                 costly = int(np.count_nonzero(rank[order[:base + 1]]))
-                level = min(1 + 2 * costly, 1 + n // 5, n)
+                level = min(1 + n // 40 + 2 * costly, 1 + n // 5, n)
                 digests.append(set_digest(part) if n else None)
                 sizes.append(n)
                 levels.append(level)
@@ -121,16 +121,17 @@ def _prefixes(common, size: int, percent: int):
 
 
 def _ballots(sets: DataFrame) -> DataFrame:
-    """(node, leader, n_shingles): the leaders whose documents each distinct set must be compared with."""
-    posted = sets.where("node is not null").select("node", "n_shingles", "level", F.explode("prefix").alias("token"))
+    """(node, leader, n): each distinct set, a leader it must be compared under, and its size."""
+    posted = sets.where("node is not null").select("node", "level", F.explode("prefix").alias("token"))
     leaders = (posted.groupBy("token")
                .agg(F.min("node").alias("leader"), F.max("node").alias("last"), F.min("level").alias("least"))
                .where("leader < last").drop("last"))
-    votes = (posted.join(leaders, "token").groupBy("node", "leader")
-             .agg(F.count(F.lit(1)).alias("votes"), F.min("least").alias("least"), F.first("n_shingles").alias("n")))
+    votes = (posted.drop("level").join(leaders, "token").groupBy("node", "leader")
+             .agg(F.count(F.lit(1)).alias("votes"), F.min("least").alias("least")))
     so_far = Window.partitionBy("node").orderBy("votes", "leader")
+    sizes = sets.groupBy("node").agg(F.first("n_shingles").alias("n"))
     return (votes.withColumns({"weak": F.sum("votes").over(so_far), "shared": F.min("least").over(so_far)})
-            .where("2 * weak > shared - 1").select("node", "leader", "n"))
+            .where("2 * weak > shared - 1").join(sizes, "node").select("node", "leader", "n"))
 
 
 def _with_partner(ballots: DataFrame, percent: int) -> DataFrame:
