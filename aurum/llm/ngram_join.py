@@ -5,7 +5,7 @@ Two documents link when the Jaccard similarity of their sets reaches a threshold
 ``|x| - ceil(t|x|) + k`` shingles of x and the same prefix of y share at least k
 shingles, for every k.  The join uses that with a k of each document's own:
 
-1. A sketch with a fixed number of counters estimates how common each shingle is.
+1. A sketch (at most ``MOST_COUNTERS`` bytes) estimates how common each shingle is.
    Common shingles go last in the order.  A document whose prefix still holds
    common shingles would meet many candidates, so its prefix is lengthened and
    it must share more of it ("level" below).
@@ -24,7 +24,6 @@ hashes of shingles.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,12 +31,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aurum.llm.array_sums import summed
 from aurum.llm.text_arrays import blocks, mix, shingle_hashes
 from aurum.operators.graph import component_labels
 from aurum.session import saved
 
-COUNTERS = 1 << 22
-SLICES = 64
+BYTES_PER_COUNTER = 160
+MOST_COUNTERS = 1 << 24
 BLOCK_SHINGLES = 2_000_000
 BROADCAST_ROWS = 500_000
 
@@ -60,39 +60,20 @@ def set_digest(shingles: np.ndarray) -> int:
 
 
 def _count_shingles(size: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int32)
-        for batch in batches:
-            for block in blocks(batch["text"]):
-                hashes, _ = shingle_hashes(block.lowered(), size)
-                counts += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64),
-                                      minlength=COUNTERS).astype(np.int32)
-        parts = [zlib.compress(x.tobytes(), 1) for x in np.split(counts, SLICES)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(SLICES)), pa.array(parts, pa.binary())], ["slice", "counts"])
+    def count(batch: pa.RecordBatch, counts: np.ndarray) -> None:
+        for block in blocks(batch["text"]):
+            hashes, _ = shingle_hashes(block.lowered(), size)
+            np.add.at(counts, (hashes % np.uint64(len(counts))).astype(np.int64), 1)
     return count
 
 
-def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for part, counts in zip(batch["slice"].to_pylist(), batch["counts"].to_pylist()):
-            counts = np.frombuffer(zlib.decompress(counts), np.int32)
-            totals[part] = totals.get(part, 0) + counts.astype(np.int64)
-    for part, total in totals.items():
-        size = np.log2(np.maximum(total, 1)) * 4
-        yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([size.astype(np.uint8).tobytes()])],
-                                         ["slice", "size"])
-
-
 def _commonness(docs: DataFrame, size: int) -> np.ndarray:
     """Per counter, how far the count of its shingles lies above the usual, in quarters of a doubling."""
-    parts = (docs.select("text").mapInArrow(_count_shingles(size), "slice long, counts binary")
-             .repartition(SLICES, "slice").mapInArrow(_add_counts, "slice long, size binary").collect())
-    sizes = np.zeros(COUNTERS, np.uint8)
-    for row in parts:  # one row for each slice: COUNTERS bytes in all
-        sizes[row.slice * COUNTERS // SLICES:][:COUNTERS // SLICES] = np.frombuffer(row.size, np.uint8)
-    usual = int(np.median(sizes))
-    return np.maximum(sizes.astype(np.int16) - usual - 1, 0).astype(np.uint8)
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counters = min(max(1 << 16, 1 << (n_bytes // BYTES_PER_COUNTER).bit_length()), MOST_COUNTERS)
+    counts = summed(docs.select("text"), _count_shingles(size), counters)
+    sizes = (np.log2(np.maximum(counts, 1)) * 4).astype(np.int16)
+    return np.clip(sizes - int(np.median(sizes)) - 2, 0, 255).astype(np.uint8)
 
 
 def _prefixes(common, size: int, percent: int):
@@ -102,7 +83,7 @@ def _prefixes(common, size: int, percent: int):
             digests, sizes, levels, tokens = [], [], [], []
             for _, part in _sets(batch["text"], size):
                 n = len(part)
-                rank = above[(part % np.uint64(COUNTERS)).astype(np.int64)]
+                rank = above[(part % np.uint64(len(above))).astype(np.int64)]
                 order = np.lexsort((part, rank)) if rank.any() else np.arange(n)
                 base = n + percent * n // -100
                 costly = int(np.count_nonzero(rank[order[:base + 1]]))
