@@ -8,7 +8,8 @@ steps, so the problem has the same small size for any corpus:
 * a linear program over patterns (how many pieces of each length class share a
   sequence) gives the number of sequences per pattern;
 * its columns are generated: a knapsack over the dual prices finds the pattern that
-  helps most, until none helps by more than ``GAP``;
+  helps most, until the plan is within ``GAP`` of a lower bound or
+  ``STALL`` more patterns improve it by less than a fifth of that;
 * counts are rounded down, and the few pieces left over are packed largest first.
 
 Every piece has a rank among the pieces of its length class, from counts per task,
@@ -29,7 +30,8 @@ from pyspark.sql import functions as F
 from aurum.session import saved
 
 CLASSES = 256
-GAP = 0.002
+GAP = 0.005
+STALL = 200
 CACHED_WORDS = 600_000
 
 _ids_of: dict[str, dict[str, bytes]] = {}
@@ -127,9 +129,13 @@ def cutting_plan(demand: np.ndarray) -> list[tuple[int, np.ndarray]]:
     if len(sizes):
         basis = np.diag((capacity // sizes).astype(float))
         amounts = np.linalg.solve(basis, left)
+        bound, needed = float(left @ sizes) / capacity, []
         while True:
             worth, pattern = best_pattern(np.linalg.solve(basis.T, np.ones(len(sizes))), sizes, capacity)
-            if worth <= 1 + GAP:
+            needed.append(float(amounts.sum()))
+            bound = max(bound, needed[-1] / max(worth, 1.0))
+            settled = len(needed) > STALL and needed[-STALL] - needed[-1] < GAP / 5 * needed[-1]
+            if needed[-1] <= (1 + GAP) * bound or worth <= 1 + 1e-9 or settled:
                 break
             change = np.linalg.solve(basis, pattern)
             ratio = np.where(change > 1e-9, np.maximum(amounts, 0) / np.where(change > 1e-9, change, 1), np.inf)
