@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from aurum.session import saved
 
-CLASSES = 256
+CLASSES = 128
 GAP = 0.005
 STALL = 200
 CACHED_WORDS = 600_000
