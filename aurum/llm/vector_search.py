@@ -176,7 +176,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     blocks = 1 + asked.count() // QUERY_BLOCK
     asked = (asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).groupBy("size", "block")
              .agg(F.collect_list(F.struct("id", "vector")).alias("queries")))
-    pairs = (saved(graphs, "graphs").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).cast("long"))
+    pairs = (saved(graphs, "graphs").withColumn("block", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")))
              .join(asked, ["size", "block"]).select("graph", "queries").repartition(shards * blocks))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return (pairs.mapInArrow(_search(k), "query_id long, vec_id long, score double")
