@@ -41,7 +41,7 @@ def line_keys(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and byte length of every line's key, and per document its first line."""
     low = block.lowered()
     starts, ends, first = low.lines()
-    solid = np.flatnonzero(~np.isin(low.data, (9, 10, 11, 12, 13, 32)))
+    solid = low.solid()
     a, b = np.searchsorted(solid, starts), np.searchsorted(solid, ends) - 1
     full = b >= a
     begin, end = np.zeros(len(a), np.int64), np.zeros(len(a), np.int64)
@@ -63,7 +63,7 @@ def _distinct_keys(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in blocks(batch["text"], 8 << 20):
+        for block in blocks(batch["text"]):
             keys, counts = np.unique(_distinct_keys(block)[1], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 

@@ -32,10 +32,40 @@ from aurum.session import saved
 CLASSES = 128
 GAP = 0.005
 STALL = 200
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
+JOINED_WORDS = 2000
 
 _ids_of: dict[str, dict[str, bytes]] = {}
-_tokenizers: dict[str, object] = {}
+_tokenizers: dict[str, tuple] = {}
+
+
+def _tokenizer(path: str) -> tuple:
+    """The tokenizer, and for every id whether it ends a word."""
+    from tokenizers import Tokenizer
+    if path not in _tokenizers:
+        tokenizer = Tokenizer.from_file(path)
+        last = np.zeros(tokenizer.get_vocab_size() + 1, dtype=bool)
+        last[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        _tokenizers[path] = tokenizer, last
+    return _tokenizers[path]
+
+
+def _encode_new(path: str, words: list[str]) -> Iterator[tuple[str, bytes]]:
+    """Ids of words: many at once where they are all letters, which makes one word of each."""
+    tokenizer, last = _tokenizer(path)
+    letters = [x for x in words if x.isalpha()]
+    single = [x for x in words if not x.isalpha()]
+    for i in range(0, len(letters), JOINED_WORDS):
+        part = letters[i:i + JOINED_WORDS]
+        ids = np.array(tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+        ends = (4 * (np.flatnonzero(last[ids]) + 1)).tolist()
+        if len(ends) == len(part):
+            raw = ids.tobytes()
+            yield from zip(part, (raw[a:b] for a, b in zip([0, *ends], ends)))
+        else:  # a letter that falls apart in lower case
+            single += part
+    for word, found in zip(single, tokenizer.encode_batch_fast(single, add_special_tokens=False)):
+        yield word, np.array(found.ids, "<u4").tobytes()
 
 
 def _encode(path: str, words: set[str]) -> dict[str, bytes]:
@@ -44,10 +74,7 @@ def _encode(path: str, words: set[str]) -> dict[str, bytes]:
     A letter and the comma or full stop after it are always separate tokens, and
     case is ignored, so "Word," costs no more than a look at "word" and ",".
     """
-    from tokenizers import Tokenizer
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    if path not in _tokenizers:
-        _tokenizers[path] = Tokenizer.from_file(path)
     known = _ids_of.setdefault(path, {})
     if len(known) > CACHED_WORDS:
         known.clear()
@@ -56,8 +83,7 @@ def _encode(path: str, words: set[str]) -> dict[str, bytes]:
         stem, tail = (word[:-1], word[-1]) if word[-1:] in (",", ".") and word[-2:-1].isalpha() else (word, "")
         parts[word] = (stem.lower() if stem.isascii() and stem.isalpha() else stem, tail)
     new = list({x for pair in parts.values() for x in pair} - known.keys())
-    for word, found in zip(new, _tokenizers[path].encode_batch_fast(new, add_special_tokens=False)):
-        known[word] = np.array(found.ids, "<u4").tobytes()
+    known.update(_encode_new(path, new))
     for word, (stem, tail) in parts.items():
         known[word] = known[stem] + known[tail]
     return known

@@ -88,13 +88,19 @@ class Block:
         """
         feeds = np.flatnonzero(self.data == 10)
         docs = np.searchsorted(self.offsets, feeds, side="right") - 1
-        starts = np.concatenate([self.offsets[:-1], feeds + 1])
-        ends = np.concatenate([feeds, self.offsets[1:]])
-        owner = np.concatenate([np.arange(self.n_docs), docs])
-        order = np.lexsort((starts, owner))
-        end_order = np.lexsort((ends, np.concatenate([docs, np.arange(self.n_docs)])))
-        first = np.searchsorted(owner[order], np.arange(self.n_docs + 1))
-        return starts[order], ends[end_order], first
+        first = np.concatenate([[0], np.cumsum(1 + np.bincount(docs, minlength=self.n_docs))])
+        starts, ends = np.empty(first[-1], np.int64), np.empty(first[-1], np.int64)
+        inner = np.ones(first[-1], dtype=bool)
+        inner[first[:-1]] = False
+        starts[first[:-1]], starts[inner] = self.offsets[:-1], feeds + 1
+        inner = np.ones(first[-1], dtype=bool)
+        inner[first[1:] - 1] = False
+        ends[first[1:] - 1], ends[inner] = self.offsets[1:], feeds
+        return starts, ends, first
+
+    def solid(self) -> np.ndarray:
+        """Positions of all bytes that are not white space."""
+        return np.flatnonzero(~_SPACE[self.data])
 
     def counts(self, table: np.ndarray) -> np.ndarray:
         """Per document, the sum over its bytes of ``table[byte]``."""
@@ -119,6 +125,7 @@ def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
         end = min(max(end, row + 1), len(column))
         yield Block(row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row])
         row = end
+    pa.default_memory_pool().release_unused()
 
 
 def shingle_hashes(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
