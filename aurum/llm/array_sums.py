@@ -16,12 +16,20 @@ from pyspark.sql import DataFrame
 SLICES = 64
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Compressed 32-bit counters, byte by byte: the upper bytes are mostly zero."""
+    return zlib.compress(np.ascontiguousarray(counts.view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T).view(np.int32)[:, 0]
+
+
 def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
         for part, counts in zip(batch["slice"].to_pylist(), batch["counts"].to_pylist()):
-            counts = np.frombuffer(zlib.decompress(counts), np.int32)
-            totals[part] = totals.get(part, 0) + counts.astype(np.int64)
+            totals[part] = totals.get(part, 0) + _unpacked(counts).astype(np.int64)
     for part, total in totals.items():
         yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([zlib.compress(total.tobytes(), 1)], pa.binary())],
                                          ["slice", "counts"])
@@ -36,7 +44,7 @@ def summed(df: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None], l
         counts = np.zeros(length, np.int32)
         for batch in batches:
             count(batch, counts)
-        parts = [zlib.compress(x.tobytes(), 1) for x in np.split(counts, SLICES)]
+        parts = [_packed(x) for x in np.split(counts, SLICES)]
         yield pa.RecordBatch.from_arrays([pa.array(range(SLICES)), pa.array(parts, pa.binary())], ["slice", "counts"])
 
     rows = (df.mapInArrow(fill, "slice long, counts binary").repartition(SLICES, "slice")

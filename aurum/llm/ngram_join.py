@@ -24,6 +24,7 @@ hashes of shingles.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -149,11 +150,18 @@ def linked_in_group(nodes: np.ndarray, sets: list[np.ndarray], percent: int) ->
     return found
 
 
+def _squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress texts before they travel, since a document may go to several groups."""
+    for batch in batches:
+        texts = pa.array([zlib.compress((x.as_py() or "").encode(), 2) for x in batch["text"]], pa.binary())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], batch.schema.names)
+
+
 def _compare(size: int, percent: int):
     def compare(table: pa.Table) -> pa.Table:
         unique: dict[int, np.ndarray] = {}
         wanted = table["node"].to_pylist()
-        for row, shingles in _sets(table["text"], size):
+        for row, shingles in _sets(pa.array([zlib.decompress(x.as_py()).decode() for x in table["text"]], pa.large_string()), size):
             if set_digest(shingles) == wanted[row]:
                 unique[wanted[row]] = shingles
         pairs = linked_in_group(np.array(list(unique), np.int64), list(unique.values()), percent) if unique else []
@@ -189,6 +197,7 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 80, size: int = 5) ->
     if tasks.count() <= BROADCAST_ROWS:
         tasks = F.broadcast(tasks)
     links = (docs.join(tasks, "doc_id").select("leader", "p", "q", "node", "text")
+             .mapInArrow(_squeeze, "leader long, p int, q int, node long, text binary")
              .groupBy("leader", "p", "q").applyInArrow(_compare(size, percent), "a long, b long"))
     labels = component_labels(links)
     classes = (sets.select("doc_id", "node", "n_shingles").join(labels, "node", "left")
