@@ -37,7 +37,7 @@ from aurum.llm.text_arrays import blocks, mix, shingle_hashes
 from aurum.operators.graph import component_labels
 from aurum.session import saved
 
-BYTES_PER_COUNTER = 160
+BYTES_PER_COUNTER = 96
 MOST_COUNTERS = 1 << 24
 BLOCK_SHINGLES = 2_000_000
 BROADCAST_ROWS = 500_000
@@ -71,7 +71,7 @@ def _count_shingles(size: int):
 def _commonness(docs: DataFrame, size: int) -> np.ndarray:
     """Per counter, how far the count of its shingles lies above the usual, in quarters of a doubling."""
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    counters = min(max(1 << 16, 1 << (n_bytes // BYTES_PER_COUNTER).bit_length()), MOST_COUNTERS)
+    counters = min(max(1 << 16, n_bytes // BYTES_PER_COUNTER // 64 * 64), MOST_COUNTERS)
     counts = summed(docs.select("text"), _count_shingles(size), counters)
     sizes = (np.log2(np.maximum(counts, 1)) * 4).astype(np.int16)
     return np.clip(sizes - int(np.median(sizes)) - 2, 0, 255).astype(np.uint8)
