@@ -65,9 +65,9 @@ def nightly_upsert(table: VersionedTable, rows: DataFrame, key: str, order_by: s
     stops after that many nights (a bounded nightly window).
     """
     latest = table.latest()
-    state = latest.parameters
+    state = table.high_water()
     high = state.get("highWater")
-    since = int(state.get("batchesSinceCompaction", 0))
+    since = int(state.get("batchesSinceCompaction") or 0)
     staged = rows.withColumn(DAY, batch_of if batch_of is not None else utc_date(order_by))
     if high:
         staged = staged.where(F.col(DAY) > F.lit(dt.date.fromisoformat(high)))

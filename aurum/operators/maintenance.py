@@ -203,10 +203,8 @@ def vacuum(table: VersionedTable, now: dt.datetime | None = None,
                     continue
             fs.delete(status.getPath(), True)
             deleted.append(name)
-    current = commits[-1]
-    table.publish_existing(current.snapshot, current.schema, "VACUUM",
-                           {"retentionHours": retention_hours, "deletedSnapshots": len(deleted)},
-                           num_rows=current.num_rows)
+    table.republish(commits[-1], "VACUUM",
+                    {"retentionHours": retention_hours, "deletedSnapshots": len(deleted)})
     rows = [(c.version, table.commit_readable(c)) for c in commits]
     return table.spark.createDataFrame(rows, "version bigint, readable boolean")
 
