@@ -11,7 +11,7 @@ in blocks of queries, and the best of all shards are its answer.
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from aurum.session import saved
 
-SHARD_VECTORS = 4000
+SHARD_VECTORS = 2000
 QUERY_BLOCK = 2000
 EDGES = 24
 BUILD_BEAM = 40
@@ -35,21 +35,24 @@ def _gaps(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.einsum("ijk,ijk->ij", diff, diff)
 
 
-def beam_search(vectors: np.ndarray, edges: np.ndarray, entry: int, queries: np.ndarray,
+def beam_search(gaps: Callable[[np.ndarray], np.ndarray], n: int, edges: np.ndarray, entry: int,
                 beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``beam`` nearest vectors found for each query and their squared distances (inf: none)."""
-    n, rows = len(queries), np.arange(len(queries))
+    """The ``beam`` nearest vectors found for each of ``n`` queries and their squared distances (inf: none).
+
+    ``gaps`` gives each query's squared distances to the vectors in its row of indexes.
+    """
+    rows = np.arange(n)
     ids = np.full((n, beam), -1, np.int64)
     far = np.full((n, beam), np.inf, np.float32)
     done = np.ones((n, beam), dtype=bool)
     ids[:, 0], done[:, 0] = entry, False
-    far[:, 0] = _gaps(queries, vectors[ids[:, :1]])[:, 0]
+    far[:, 0] = gaps(ids[:, :1])[:, 0]
     while not done.all():
         pick = np.where(done, np.inf, far).argmin(1)
         live = ~done[rows, pick]
         done[rows, pick] = True
         near = np.where(live[:, None], edges[ids[rows, pick]], -1)
-        gap = np.where(near >= 0, _gaps(queries, vectors[near]), np.inf).astype(np.float32)
+        gap = np.where(near >= 0, gaps(near), np.inf).astype(np.float32)
         all_ids = np.concatenate([ids, near], 1)
         all_far = np.concatenate([far, gap], 1)
         all_done = np.concatenate([done, near < 0], 1)
@@ -65,10 +68,13 @@ def beam_search(vectors: np.ndarray, edges: np.ndarray, entry: int, queries: np.
     return ids, far
 
 
-def prune(vectors: np.ndarray, points: np.ndarray, near: np.ndarray) -> np.ndarray:
-    """For each point at most ``EDGES`` of its candidates ``near`` (-1: none) that lie in different directions."""
+def prune(apart: np.ndarray, points: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """For each point at most ``EDGES`` of its candidates ``near`` (-1: none) that lie in different directions.
+
+    ``apart`` holds the squared distances between all vectors of the shard.
+    """
     rows = np.arange(len(points))
-    gap = _gaps(vectors[points], vectors[near])
+    gap = apart[points[:, None], near]
     gap[(near < 0) | (near == points[:, None])] = np.inf
     kept = np.full((len(points), EDGES), -1, np.int64)
     for k in range(EDGES):
@@ -77,8 +83,7 @@ def prune(vectors: np.ndarray, points: np.ndarray, near: np.ndarray) -> np.ndarr
         if not live.any():
             break
         kept[live, k] = near[rows, pick][live]
-        apart = _gaps(vectors[near[rows, pick]], vectors[near])
-        gap[RELAX * RELAX * apart <= gap] = np.inf
+        gap[RELAX * RELAX * apart[near[rows, pick][:, None], near] <= gap] = np.inf
         gap[rows, pick] = np.inf
     return kept
 
@@ -88,11 +93,13 @@ def build_graph(vectors: np.ndarray, seed: int = 1) -> tuple[np.ndarray, int]:
     n, rng = len(vectors), np.random.default_rng(seed)
     entry = int(_gaps(vectors.mean(0)[None], vectors[None])[0].argmin())
     edges = rng.integers(0, n, (n, EDGES))
+    squares = (vectors * vectors).sum(1)
+    apart = np.maximum(squares[:, None] + squares - 2 * (vectors @ vectors.T), 0)
     for _ in range(2):
         order = rng.permutation(n)
         for points in np.split(order, range(STEP, n, STEP)):
-            found, _ = beam_search(vectors, edges, entry, vectors[points], BUILD_BEAM)
-            edges[points] = prune(vectors, points, np.concatenate([found, edges[points]], 1))
+            found, _ = beam_search(lambda ids: apart[points[:, None], ids], len(points), edges, entry, BUILD_BEAM)
+            edges[points] = prune(apart, points, np.concatenate([found, edges[points]], 1))
             ends = edges[points].ravel()
             starts = np.repeat(points, EDGES)[ends >= 0]
             ends = ends[ends >= 0]
@@ -103,7 +110,7 @@ def build_graph(vectors: np.ndarray, seed: int = 1) -> tuple[np.ndarray, int]:
             back = np.full((len(to), EDGES), -1, np.int64)
             fits = place < EDGES
             back[np.repeat(np.arange(len(to)), counts)[fits], place[fits]] = starts[fits]
-            edges[to] = prune(vectors, to, np.concatenate([edges[to], back], 1))
+            edges[to] = prune(apart, to, np.concatenate([edges[to], back], 1))
     return edges, entry
 
 
@@ -127,15 +134,16 @@ def _search(k: int):
         for batch in batches:
             for row in range(batch.num_rows):
                 graph = np.load(io.BytesIO(batch["graph"][row].as_py()))
-                vectors, ids, first = graph["vectors"], graph["ids"], graph["first"]
+                vectors, ids, first, edges = (graph[x] for x in ("vectors", "ids", "first", "edges"))
                 asked = batch["queries"][row].values
                 own = asked.field("id").to_numpy()
                 points = asked.field("vector").flatten().to_numpy().astype(np.float64).reshape(len(own), -1)
                 single = vectors.astype(np.float32)
                 found = {"query_id": [], "vec_id": [], "score": []}
                 for part in np.split(np.arange(len(own)), range(STEP, len(own), STEP)):
-                    near, _ = beam_search(single, graph["edges"], int(graph["entry"]),
-                                          points[part].astype(np.float32), max(SEARCH_BEAM, 2 * k))
+                    asking = points[part].astype(np.float32)
+                    near, _ = beam_search(lambda i: _gaps(asking, single[i]), len(part), edges,
+                                          int(graph["entry"]), max(SEARCH_BEAM, 2 * k))
                     exact = np.sqrt(_gaps(points[part], vectors[near]))
                     exact[near < 0] = np.inf
                     for i, q in enumerate(part):
