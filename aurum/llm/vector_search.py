@@ -46,22 +46,20 @@ def beam_search(gaps: Callable[[np.ndarray], np.ndarray], n: int, edges: np.ndar
     far = np.full((n, beam), np.inf, np.float32)
     done = np.ones((n, beam), dtype=bool)
     ids[:, 0], done[:, 0] = entry, False
+    met = np.zeros((n, len(edges)), dtype=bool)  # each vector is looked at once, so the search ends
+    met[:, entry] = True
     far[:, 0] = gaps(ids[:, :1])[:, 0]
     while not done.all():
         pick = np.where(done, np.inf, far).argmin(1)
         live = ~done[rows, pick]
         done[rows, pick] = True
         near = np.where(live[:, None], edges[ids[rows, pick]], -1)
+        near[met[rows[:, None], near] & (near >= 0)] = -1
+        met[np.repeat(rows, near.shape[1])[near.ravel() >= 0], near[near >= 0]] = True
         gap = np.where(near >= 0, gaps(near), np.inf).astype(np.float32)
         all_ids = np.concatenate([ids, near], 1)
         all_far = np.concatenate([far, gap], 1)
         all_done = np.concatenate([done, near < 0], 1)
-        by_id = np.argsort(all_ids * 2 + ~all_done, 1, kind="stable")  # of equal ids the visited one first
-        seen = np.take_along_axis(all_ids, by_id, 1)
-        again = np.zeros_like(all_done)
-        np.put_along_axis(again, by_id[:, 1:], seen[:, 1:] == seen[:, :-1], 1)
-        all_far[again] = np.inf
-        all_done[again] = True
         best = np.argsort(all_far, 1, kind="stable")[:, :beam]
         ids, far, done = (np.take_along_axis(x, best, 1) for x in (all_ids, all_far, all_done))
         done |= np.isinf(far)
