@@ -176,7 +176,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     distinct = saved(usable(vectors).distinct().withColumn("nth", first).where(F.col("nth") <= k + 1)
                      .groupBy("vector", "size").agg(F.sort_array(F.collect_list("id")).alias("ids")), "vectors")
     shards = 1 + distinct.count() // SHARD_VECTORS
-    graphs = (distinct.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards))).groupBy("size", "shard")
+    graphs = (distinct.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)))
+              .repartition(shards, "size", "shard").groupBy("size", "shard")  # slow to build, however few the bytes
               .applyInArrow(_build, "size int, graph binary"))
     asked = usable(queries).distinct()
     blocks = 1 + asked.count() // QUERY_BLOCK
