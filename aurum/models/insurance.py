@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import (BinaryClassificationEvaluator,
+from pyspark.ml.evaluation import (BinaryClassificationEvaluator, ClusteringEvaluator,
                                    MulticlassClassificationEvaluator, RegressionEvaluator)
 from pyspark.ml.feature import (HashingTF, IDF, OneHotEncoder, RegexTokenizer, StandardScaler,
                                 StringIndexer, VectorAssembler)
@@ -30,7 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aurum.functions import cleaners as C
-from aurum.operators.versions import current_gold
+from aurum.functions.gold_rules import CLAIM, clean
+from aurum.operators.versions import current_gold, current_rows
 from aurum.plans.reports import _age_years
 from aurum.session import shared_dir
 from aurum.sources.landing import read_landing
@@ -63,7 +64,8 @@ def _encoders(categorical: list[str], numeric: list[str]) -> list:
 
 def _claim_features(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One row per current claim with policy, product, customer and incident features."""
-    claims = current_gold(spark, landing_dir, "claim")
+    landed = current_rows(read_landing(spark, landing_dir, CLAIM.landing), CLAIM.key)
+    claims = clean(CLAIM, landed.withColumn("decision", F.lower(F.trim("Status"))))
     policies = current_gold(spark, landing_dir, "policy").select(
         F.col("PolicyNo").alias("PolicyID"), "CustomerID", "ProductID",
         F.col("Status").alias("PolicyStatus"), "StartDate", "EndDate")
@@ -78,7 +80,7 @@ def _claim_features(spark: SparkSession, landing_dir: str) -> DataFrame:
             .join(F.broadcast(products), "ProductID", "left")
             .join(customers, "CustomerID", "left")
             .join(incidents, "ClaimID", "left")
-            .select("ClaimID", "ClaimType", "Status", "Amount", "PolicyStatus", "Category",
+            .select("ClaimID", "ClaimType", "decision", "Amount", "PolicyStatus", "Category",
                     "Gender",
                     F.coalesce("Premium", F.lit(0.0)).alias("premium"),
                     F.coalesce(_age_years(F.col("DOB"), F.col("ClaimDate")).cast("double"),
@@ -91,10 +93,14 @@ def _claim_features(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def claim_approval_model(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Probability that each pending claim will be approved, learned from decided claims."""
+    """Probability that each undecided claim will be approved, learned from decided claims.
+
+    Claims that are pending, submitted, in review or without a status are undecided.
+    """
     feats = _materialise(_claim_features(spark, landing_dir))
-    decided = (feats.where(F.col("Status") != "Pending")
-               .withColumn("label", (F.col("Status") == "Approved").cast("double")))
+    is_decided = F.coalesce(F.col("decision").isin("approved", "rejected", "declined"), F.lit(False))
+    decided = (feats.where(is_decided)
+               .withColumn("label", (F.col("decision") == "approved").cast("double")))
     pipeline = Pipeline(stages=_encoders(
         ["ClaimType", "PolicyStatus", "Category", "Gender"],
         ["premium", "age", "days_into_policy", "incidents", "severity", "log_amount"])
@@ -102,7 +108,7 @@ def claim_approval_model(spark: SparkSession, landing_dir: str) -> DataFrame:
     train, test = decided.randomSplit([0.8, 0.2], seed=SEED)
     model = pipeline.fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
-    pending = model.transform(feats.where(F.col("Status") == "Pending"))
+    pending = model.transform(feats.where(~is_decided))
     p = vector_to_array("probability")[1]
     return pending.select("ClaimID", p.alias("approval_probability"),
                           (p >= 0.5).alias("predicted_approved"),
@@ -110,19 +116,25 @@ def claim_approval_model(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def claim_severity_model(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Expected claim amount from type, product, premium, severity and age."""
-    feats = _materialise(_claim_features(spark, landing_dir).where(F.col("Amount").isNotNull()))
+    """Expected amount of every claim, from type, product, premium, severity and age.
+
+    The trees learn the logarithm, whose inverse is nearer to a median than to a mean.  One
+    factor, learned on the training claims, makes the expected amounts add up to the real ones.
+    """
+    feats = _materialise(_claim_features(spark, landing_dir))
     pipeline = Pipeline(stages=_encoders(
         ["ClaimType", "Category"], ["premium", "age", "incidents", "severity"])
         + [GBTRegressor(labelCol="log_amount", maxIter=30, maxDepth=4, seed=SEED)])
-    train, test = feats.randomSplit([0.8, 0.2], seed=SEED)
+    train, test = feats.where(F.col("Amount").isNotNull()).randomSplit([0.8, 0.2], seed=SEED)
     model = pipeline.fit(train)
-    scored_test = model.transform(test).withColumn("pred_amount", F.expm1("prediction"))
+    factor = model.transform(train).agg(F.sum("Amount") / F.sum(F.expm1("prediction"))).first()[0]
+    expected = F.expm1("prediction") * factor
+    scored_test = model.transform(test).withColumn("pred_amount", expected)
     rmse = RegressionEvaluator(labelCol="Amount", predictionCol="pred_amount",
                                metricName="rmse").evaluate(scored_test)
     scored = model.transform(feats)
     return scored.select("ClaimID", "ClaimType", "Amount",
-                         F.expm1("prediction").alias("expected_amount"),
+                         expected.alias("expected_amount"),
                          F.lit(float(rmse)).alias("holdout_rmse"))
 
 
@@ -132,18 +144,22 @@ def renewal_propensity_model(spark: SparkSession, landing_dir: str,
     """Renewal likelihood of active policies ending within ``horizon_days`` of ``as_of``.
 
     Trained on policies that ended before ``as_of`` (renewed or not), with
-    premium paid, payments, claims, product and holder age as features.
+    premium paid, payments, claims, product and holder age as features.  Payments
+    and claims count up to ``horizon_days`` before a policy's end, for old policies
+    as for those to be scored, so the model never looks past the time of its forecast.
     """
     policies = current_gold(spark, landing_dir, "policy")
+    known = policies.where("PolicyNo is not null").select("PolicyNo", F.date_sub("EndDate", horizon_days).alias("cut"))
     products = current_gold(spark, landing_dir, "product").select("ProductID", "Category",
                                                                   "Premium")
     customers = current_gold(spark, landing_dir, "customer").select("CustomerID", "DOB")
     tx = current_gold(spark, landing_dir, "transaction")
-    paid = (tx.where(F.col("PolicyNo").isNotNull()).groupBy("PolicyNo")
+    paid = (tx.join(known, "PolicyNo").where(F.col("TransactionDate") <= F.col("cut")).groupBy("PolicyNo")
             .agg(F.count(F.lit(1)).alias("payments"),
                  F.sum(F.col("Amount").try_cast("decimal(38,6)")).cast("double").alias("paid")))
-    claims = (current_gold(spark, landing_dir, "claim").where(F.col("PolicyID").isNotNull())
-              .groupBy(F.col("PolicyID").alias("PolicyNo")).agg(F.count(F.lit(1)).alias("claims")))
+    claims = (current_gold(spark, landing_dir, "claim").withColumnRenamed("PolicyID", "PolicyNo")
+              .join(known, "PolicyNo").where(F.col("ClaimDate") <= F.col("cut"))
+              .groupBy("PolicyNo").agg(F.count(F.lit(1)).alias("claims")))
     renewed = (read_landing(spark, landing_dir, "raw_renewal").where(F.col("PolicyNo").isNotNull())
                .select("PolicyNo").distinct().withColumn("renewed", F.lit(1.0)))
     feats = (policies.where(F.col("EndDate").isNotNull())
@@ -178,7 +194,12 @@ def renewal_propensity_model(spark: SparkSession, landing_dir: str,
 
 
 def incident_type_classifier(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Predict the incident type from its description where the type is missing."""
+    """Predict the incident type from its description where the type is missing.
+
+    ``majority_accuracy`` is what always naming the commonest type would reach on the
+    same held-out incidents: where ``holdout_accuracy`` is no better, the descriptions
+    say nothing about the type and the predictions should not be used.
+    """
     incidents = current_gold(spark, landing_dir, "incident").select(
         "IncidentID", "IncidentType", F.coalesce("Description", F.lit("")).alias("text"))
     incidents = _materialise(incidents)
@@ -193,17 +214,23 @@ def incident_type_classifier(spark: SparkSession, landing_dir: str) -> DataFrame
     model = pipeline.fit(train)
     accuracy = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(
         model.transform(test))
+    majority = test.agg(F.avg((F.col("label") == 0).cast("double"))).first()[0]  # 0 is the commonest
     labels = F.array(*[F.lit(x) for x in indexer.labelsArray[0]])
     missing = model.transform(incidents.where(F.col("IncidentType").isNull()))
     return missing.select("IncidentID",
                           F.element_at(labels, F.col("prediction").cast("int") + 1)
                           .alias("predicted_type"),
-                          F.lit(float(accuracy)).alias("holdout_accuracy"))
+                          F.lit(float(accuracy)).alias("holdout_accuracy"),
+                          F.lit(majority).cast("double").alias("majority_accuracy"))
 
 
 def customer_segmentation(spark: SparkSession, landing_dir: str, k: int = 5,
                           as_of: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
-    """K-means segments by tenure, products held, premium paid and claims."""
+    """K-means segments by tenure, products held, premium paid and claims.
+
+    Money and counts enter as logarithms, so that one huge account is not a segment of its
+    own.  ``silhouette`` (-1 to 1) tells how well the segments are separated.
+    """
     customers = current_gold(spark, landing_dir, "customer").select("CustomerID", "JoinDate")
     policies = current_gold(spark, landing_dir, "policy").select("PolicyNo", "CustomerID",
                                                                  "ProductID")
@@ -225,9 +252,12 @@ def customer_segmentation(spark: SparkSession, landing_dir: str, k: int = 5,
                      F.coalesce(F.col("claims").cast("double"), F.lit(0.0)).alias("claims")))
     feats = _materialise(feats)
     cols = ["tenure_days", "products", "premium_paid", "claims"]
+    logs = {f"{c}__log": F.log1p(F.greatest(c, F.lit(0.0))) for c in cols[1:]}
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=cols, outputCol="raw"),
+        VectorAssembler(inputCols=["tenure_days", *logs], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="segment")])
-    model = pipeline.fit(feats)
-    return model.transform(feats).select("CustomerID", F.col("segment").cast("int"), *cols)
+    feats = feats.withColumns(logs)
+    scored = pipeline.fit(feats).transform(feats)
+    silhouette = ClusteringEvaluator(predictionCol="segment").evaluate(scored)
+    return scored.select("CustomerID", F.col("segment").cast("int"), *cols, F.lit(silhouette).alias("silhouette"))

@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aurum.functions import cleaners as C
+from aurum.functions.gold_rules import TRANSACTION, with_loaded_at
 from aurum.operators.skew import hot_keys, rank_within, skew_safe_join
-from aurum.operators.versions import current_gold
+from aurum.operators.versions import current_gold, current_rows
 from aurum.sources.landing import read_landing
 
 MONEY = "decimal(38,6)"
@@ -141,20 +142,31 @@ TX_COLUMNS = ["TransactionID", "PolicyNo", "CustomerID", "ProductID", "Transacti
               "Amount", "PaymentMethod", "Channel"]
 
 
+def _current_transactions(spark: SparkSession, landing_dir: str, wanted: Column) -> DataFrame:
+    """Current transactions that are ``wanted``.
+
+    Only transactions with some wanted version are brought together by id, so the
+    filter reaches the scan and a lookup does not shuffle the whole table.
+    """
+    raw = read_landing(spark, landing_dir, TRANSACTION.landing)
+    ids = with_loaded_at(TRANSACTION, raw).where(wanted).select(F.col("TransactionID").alias("wanted_id")).distinct()
+    versions = raw.join(ids, F.col("TransactionID").eqNullSafe(F.col("wanted_id")), "left_semi")
+    return (with_loaded_at(TRANSACTION, current_rows(versions, TRANSACTION.key))
+            .where(wanted).select(*TX_COLUMNS))
+
+
 def transactions_of_customer(spark: SparkSession, landing_dir: str,
                              customer_id: str = "CUS0000000007") -> DataFrame:
     """All current transactions of one customer (exact id match)."""
-    tx = current_gold(spark, landing_dir, "transaction")
-    return tx.where(F.col("CustomerID") == F.lit(customer_id)).select(*TX_COLUMNS)
+    return _current_transactions(spark, landing_dir, F.col("CustomerID") == F.lit(customer_id))
 
 
 def transactions_in_date_range(spark: SparkSession, landing_dir: str,
                                from_date: dt.date = dt.date(2024, 1, 1),
                                to_date: dt.date = dt.date(2024, 1, 31)) -> DataFrame:
     """All current transactions dated within an inclusive range."""
-    tx = current_gold(spark, landing_dir, "transaction")
-    return (tx.where(F.col("TransactionDate").between(F.lit(from_date), F.lit(to_date)))
-            .select(*TX_COLUMNS))
+    return _current_transactions(spark, landing_dir,
+                                 F.col("TransactionDate").between(F.lit(from_date), F.lit(to_date)))
 
 
 def transaction_customer_enriched(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -32,19 +32,23 @@ from aurum.functions import cleaners as C
 from aurum.functions.gold_rules import GOLD_SPECS, TRANSACTION, with_loaded_at
 from aurum.operators.versions import current_rows
 from aurum.plans.merges import transaction_table
-from aurum.session import run_dir
-from aurum.sources.landing import read_landing
+from aurum.session import hadoop_fs, run_dir
+from aurum.sources.landing import landing_path, read_landing
 from aurum.sources.warehouse import VersionedTable, Warehouse
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, name: str,
-                   max_files_per_trigger: int = 1) -> DataFrame:
-    """A landing table as a file stream (its files, in arrival order)."""
+                   max_files_per_trigger: int = 256) -> DataFrame:
+    """A landing table as a file stream (its files, in arrival order).
+
+    The table is one Parquet file, or a folder to which every extract adds files.
+    """
     schema = read_landing(spark, landing_dir, name).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing_dir))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    fs, path = hadoop_fs(spark, landing_path(landing_dir, name))
+    if fs.getFileStatus(path).isDirectory():
+        return stream.parquet(landing_path(landing_dir, name))
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(landing_dir)
 
 
 def _already_applied(table: VersionedTable, query_id: str, batch_id: int) -> bool:
@@ -220,15 +224,24 @@ def daily_totals_batch(batch: DataFrame, seen: DataFrame | None) -> tuple[DataFr
 
 
 def daily_totals_stream(spark: SparkSession, landing_dir: str, totals: VersionedTable,
-                        seen: VersionedTable, checkpoint: str,
+                        seen: str, checkpoint: str,
                         query_id: str = "daily_totals") -> VersionedTable:
+    """Add each micro-batch to ``totals``; the ids counted so far are kept in the folder ``seen``.
+
+    Ids carry the batch that counted them.  A batch that stopped before its totals were
+    published runs again and disregards its own ids, so it is neither lost nor counted twice.
+    """
     stream = landing_stream(spark, landing_dir, "raw_transaction")
     cleaned = with_loaded_at(TRANSACTION, stream)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if _already_applied(totals, query_id, batch_id):
             return
-        known = seen.read() if seen.latest().num_rows else None
+        fs, path = hadoop_fs(spark, seen)
+        known = None
+        if fs.exists(path):
+            known = (spark.read.schema("TransactionID string, batch long").parquet(seen)
+                     .where(F.col("batch") < batch_id).select("TransactionID"))
         part, ids = daily_totals_batch(batch, known)
         merged = part
         if totals.latest().num_rows:
@@ -239,9 +252,7 @@ def daily_totals_stream(spark: SparkSession, landing_dir: str, totals: Versioned
                   .agg(F.sum("tx_count").alias("tx_count"),
                        F.sum("amount_sum").cast("double").alias("amount_sum"),
                        F.sum("late_dropped").alias("late_dropped")))
-        new_ids = ids if known is None else known.unionByName(ids)
-        seen.overwrite(new_ids, mode="enforce", operation="STREAMING UPDATE",
-                       parameters={"streamQuery": query_id, "streamBatch": batch_id})
+        ids.withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(seen)
         totals.overwrite(merged, mode="enforce", operation="STREAMING UPDATE",
                          parameters={"streamQuery": query_id, "streamBatch": batch_id,
                                      "finalThrough": _final_day(batch)})
@@ -265,8 +276,6 @@ def transaction_stream_daily_totals(spark: SparkSession, landing_dir: str) -> Da
     wh.create_namespace("gold")
     totals = wh.table("gold.daily_totals")
     totals.create(TOTALS)
-    seen = wh.table("gold.daily_totals_seen")
-    seen.create("TransactionID string")
-    result = daily_totals_stream(spark, landing_dir, totals, seen, f"{root}/_checkpoints/totals")
+    result = daily_totals_stream(spark, landing_dir, totals, f"{root}/seen", f"{root}/_checkpoints/totals")
     return result.read().where(F.col("tx_count") + F.col("late_dropped") > 0)
 

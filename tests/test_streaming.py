@@ -1,12 +1,16 @@
-"""Streaming jobs: a restart from the checkpoint changes nothing."""
+"""Streaming jobs: restarts, and extracts that arrive one by one, change nothing."""
 
 from __future__ import annotations
 
 import uuid
 
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+
 from aurum.operators import maintenance as M
 from aurum.plans.merges import transaction_table
-from aurum.sources.warehouse import Warehouse
+from aurum.sources.warehouse import VersionedTable, Warehouse
 from aurum.streaming import ingest
 
 
@@ -26,3 +30,59 @@ def test_lapse_alerts_no_duplicates_on_restart(spark, scratch, sf001):
     a = ingest.lapse_alerts_stream(spark, sf001, f"{root}/alerts", f"{root}/ck").count()
     b = ingest.lapse_alerts_stream(spark, sf001, f"{root}/alerts", f"{root}/ck").count()
     assert a == b
+
+
+STREAMS = {
+    "raw_transaction": lambda spark, landing, root: ingest.stream_upsert(
+        spark, landing, transaction_table(Warehouse(spark, root)), f"{root}/ck").read(),
+    "raw_claim": lambda spark, landing, root: ingest.claim_status_stream(
+        spark, landing, _table(spark, root, ingest.CLAIM_OUT), f"{root}/ck").read(),
+    "raw_policy": lambda spark, landing, root: ingest.lapse_alerts_stream(
+        spark, landing, f"{root}/alerts", f"{root}/ck"),
+}
+
+
+def _table(spark, root, schema):
+    table = Warehouse(spark, root).table("gold.streamed")
+    table.create(schema)
+    return table
+
+
+def _totals(spark, landing, root):
+    return ingest.daily_totals_stream(spark, landing, _table(spark, root, ingest.TOTALS), f"{root}/seen", f"{root}/ck")
+
+
+def _extracts(spark, source, name):
+    """The landing table cut into five extracts by arrival."""
+    rows = spark.read.parquet(f"{source}/{name}.parquet")
+    cuts = rows.selectExpr("percentile_approx(unix_micros(LoadedAt), array(0.2, 0.4, 0.6, 0.8)) c").first().c
+    at, edges = F.unix_micros("LoadedAt"), [-1, *cuts, 1 << 62]
+    return [rows.where((at > low) & (at <= high)).coalesce(1) for low, high in zip(edges, edges[1:])]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_growing_folder_equals_one_file(spark, scratch, sf001, name):
+    root = f"{scratch}/grow-{uuid.uuid4().hex}"
+    parts = _extracts(spark, sf001, name)
+    for some in (parts[:2], parts[2:]):  # the stream stops in between and starts again
+        for part in some:
+            part.write.mode("append").parquet(f"{root}/landing/{name}.parquet")
+        grown = STREAMS[name](spark, f"{root}/landing", root)
+    assert grown.count() > 0
+    assert M.same_rows(grown, STREAMS[name](spark, sf001, f"{root}/whole"))
+
+
+def test_daily_totals_survive_a_stop_between_writes(spark, scratch, sf001, monkeypatch):
+    root = f"{scratch}/totals-{uuid.uuid4().hex}"
+    parts = _extracts(spark, sf001, "raw_transaction")
+    landing = f"{root}/landing"
+    for part in parts[:2]:
+        part.write.mode("append").parquet(f"{landing}/raw_transaction.parquet")
+    _totals(spark, landing, root)
+    for part in parts[2:]:
+        part.write.mode("append").parquet(f"{landing}/raw_transaction.parquet")
+    with monkeypatch.context() as stop:
+        stop.setattr(VersionedTable, "overwrite", lambda *a, **k: 1 / 0)  # ids are saved, totals are not
+        with pytest.raises(StreamingQueryException):
+            _totals(spark, landing, root)
+    assert M.same_rows(_totals(spark, landing, root).read(), _totals(spark, sf001, f"{root}/whole").read())

@@ -153,3 +153,13 @@ def test_warehouse_build_resumes_and_is_idempotent(spark, scratch, sf001):
     build_warehouse(spark, sf001, root)                                  # unchanged input
     assert {t: Warehouse(spark, root).table(f"gold.{t}").latest().version
             for t in GOLD_ORDER} == after
+
+
+def test_use_namespace_resolves_sql_names(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/use")
+    before = spark.catalog.currentDatabase()
+    wh.use_namespace("side")
+    wh.table("numbers").overwrite(spark.range(3), mode="replace")
+    assert spark.sql("SELECT * FROM numbers").count() == 3
+    spark.catalog.setCurrentDatabase(before)
+    assert spark.table("side.numbers").count() == 3
