@@ -1,10 +1,11 @@
 """Replace personal data by pseudonyms of the same format.
 
-Card and account numbers, phone numbers, IPv4 addresses and dates are permuted by
+Card numbers, phone numbers, IPv4 addresses and dates are permuted by
 a Feistel network under a secret key: the same value gives the same pseudonym in
 every document, different values give different ones, and the format stays, down
 to a card number's check digit.  E-mail addresses get a keyed name.  Only what is
-valid in its format is touched.  The work is done by DataFrame functions alone.
+valid in its format is touched: a long number that fails the check digit, such as
+an order number, and an impossible date stay as they are.  The work is done by DataFrame functions alone.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ ROUNDS = 4
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 ADDRESS = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?![0-9]|\.[0-9])"
 PHONE = r"(?<![0-9])\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?[ -]?[0-9]{3,4}[ -]?[0-9]{3,4}(?![0-9])"
-NUMBER = r"(?<![0-9])(?:[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{4}|[0-9]{13,19})(?![0-9])"
+NUMBER = r"(?<![0-9])(?:[2-6][0-9]{3}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{4}|[2-6][0-9]{12,18})(?![0-9])"
 DATE = r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9])"
 ANY = "|".join([EMAIL, ADDRESS, PHONE, NUMBER, DATE])
 
@@ -69,9 +70,11 @@ def _same_format(value: Column, digits: Column) -> Column:
 
 
 def _number(value: Column, key: str) -> Column:
+    """Another card number of the same network (first digit), with a check digit that fits."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     body, check = F.left(digits, F.length(digits) - 1), F.right(digits, F.lit(1)).cast("int")
-    new = _with(permuted_digits(body, key), lambda b: F.concat(
+    inner = permuted_digits(F.substring(digits, F.lit(2), F.length(digits) - 2), key)
+    new = _with(F.concat(F.left(digits, F.lit(1)), inner), lambda b: F.concat(
         b, F.pmod(check + _checksum(body) - _checksum(b), F.lit(10)).cast("string")))
     return _with(new, lambda d: _same_format(value, d))
 
@@ -89,21 +92,33 @@ def _address(value: Column, key: str) -> Column:
         F.floor(p["l"] / 256), p["l"] % 256, F.floor(p["r"] / 256), p["r"] % 256))))
 
 
+def _day(value: Column) -> Column:
+    """The day that a text names, null if there is none."""
+    return F.when(value.contains("/"), F.try_to_timestamp(value, F.lit("dd/MM/yyyy"))).otherwise(
+        F.try_to_timestamp(value, F.lit("yyyy-MM-dd"))).cast("date")
+
+
 def _date(value: Column, key: str) -> Column:
     """Another day of the same hundred years (75 * 487 days, counted from 1900), in the same notation."""
-    day = F.when(value.contains("/"), F.try_to_timestamp(value, F.lit("dd/MM/yyyy"))).otherwise(
-        F.try_to_timestamp(value, F.lit("yyyy-MM-dd"))).cast("date")
-    n = F.datediff(day, F.lit("1900-01-01").cast("date"))
+    n = F.datediff(_day(value), F.lit("1900-01-01").cast("date"))
     within = F.pmod(n, F.lit(36525))
     pair = permuted(F.floor(within / 487), within % 487, F.lit(75), F.lit(487), key)
     new = _with(pair, lambda p: F.date_add(F.lit("1900-01-01").cast("date"), (n - within + p["l"] * 487 + p["r"]).cast("int")))
-    text = F.when(value.contains("/"), F.date_format(new, "dd/MM/yyyy")).otherwise(F.date_format(new, "yyyy-MM-dd"))
-    return F.when(day.isNull(), value).otherwise(text)
+    return F.when(value.contains("/"), F.date_format(new, "dd/MM/yyyy")).otherwise(F.date_format(new, "yyyy-MM-dd"))
+
+
+def is_valid(value: Column) -> Column:
+    """Whether a value that ``ANY`` matches is real in its format: the check digit fits, the day exists."""
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    checked = (_checksum(F.left(digits, F.length(digits) - 1)) + F.right(digits, F.lit(1)).cast("int")) % 10 == 0
+    return (F.when(value.rlike(f"^(?:{NUMBER})$"), checked)
+            .when(value.rlike(f"^(?:{DATE})$"), _day(value).isNotNull()).otherwise(True))
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value that ``ANY`` matches."""
-    return (F.when(value.contains("@"), F.concat(F.lit("user"), _keyed(key, F.lower(value)).cast("string"), F.lit("@example.com")))
+    """The pseudonym of one value that ``ANY`` matches; the value itself if it is not valid."""
+    return (F.when(~is_valid(value), value)
+            .when(value.contains("@"), F.concat(F.lit("user"), _keyed(key, F.lower(value)).cast("string"), F.lit("@example.com")))
             .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key))
             .when(value.startswith("+"), _phone(value, key))
             .when(value.rlike(f"^(?:{DATE})$"), _date(value, key)).otherwise(_number(value, key)))
@@ -113,7 +128,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_replaced``.
 
     Other columns pass through, save one of that name.  A null text stays null with
-    nothing replaced.  An impossible date counts as found and stays as it is.
+    nothing replaced.
     """
     text = F.col("text")
     found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
@@ -123,7 +138,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     some = text.rlike("[0-9@]")
     return docs.drop("n_replaced").withColumns({
         "text": F.when(some, merged).otherwise(text),
-        "n_replaced": F.when(some, F.size(found)).otherwise(0)})
+        "n_replaced": F.when(some, F.size(F.filter(found, is_valid))).otherwise(0)})
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "change this key") -> DataFrame:

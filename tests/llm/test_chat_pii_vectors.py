@@ -36,13 +36,15 @@ def test_pseudonyms(spark):
     # Made-up personal data and look-alikes.
     texts = {1: "card 4111111111111111, again 4111 1111 1111 1111.", 2: "x 4111111111111111 y", 3: None, 4: "",
              5: "call +1 (017) 555-7713 or 10.0.255.7", 6: "né.7@mail.example.com; born 1980-02-29, 31/12/1999",
-             7: "version 3.0, 31/02/2020 and 12345", 8: "w" * 100_000 + " 1", 9: "9807915762804490"}
+             7: "version 3.0, 31/02/2020 and 12345", 8: "w" * 100_000 + " 1", 9: "order 5807915762804491",
+             10: "serial 9492771832675922"}
     df = spark.createDataFrame([(k, v, 0) for k, v in texts.items()], "doc_id long, text string, n_replaced int")
     got = {r.doc_id: (r.text, r.n_replaced) for r in pseudonymise(df, "test key").collect()}
     a, b = re.findall(r"[0-9]{4}[0-9 ]+[0-9]", got[1][0])
-    assert a == b.replace(" ", "") == got[2][0].split()[1] != "4111111111111111" and luhn(a) == 0
-    assert luhn(got[9][0]) == luhn(texts[9]) and got[9][0] != texts[9]
-    assert got[3] == (None, 0) and got[4] == ("", 0) and got[7] == (texts[7], 1) and got[8][0] == texts[8]
+    assert a == b.replace(" ", "") == got[2][0].split()[1] != "4111111111111111" and luhn(a) == 0 and a[0] == "4"
+    assert got[1][1] == 2
+    assert luhn(texts[9][-16:]) != 0 and got[9] == (texts[9], 0) and got[10] == (texts[10], 0)  # no card numbers
+    assert got[3] == (None, 0) and got[4] == ("", 0) and got[7] == (texts[7], 0) and got[8][0] == texts[8]
     assert re.fullmatch(r"call \+1 \([0-9]{3}\) [0-9]{3}-[0-9]{4} or [0-9]+(\.[0-9]+){3}", got[5][0])
     assert re.fullmatch(r"user[0-9]+@example\.com; born [0-9]{4}-[0-9]{2}-[0-9]{2}, [0-9]{2}/[0-9]{2}/[0-9]{4}", got[6][0])
     assert "555-7713" not in got[5][0] and "10.0.255.7" not in got[5][0] and "1980-02-29" not in got[6][0]
