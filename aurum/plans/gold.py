@@ -14,6 +14,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from aurum.functions.gold_rules import GOLD_SPECS, GoldSpec, gold_frame
+from aurum.operators.versions import current_gold
 from aurum.session import hadoop_fs, run_dir
 from aurum.sources.landing import landing_path, read_landing, read_landing_csv
 from aurum.sources.warehouse import Warehouse
@@ -149,3 +150,30 @@ def build_warehouse(spark: SparkSession, landing_dir: str, root: str,
 def gold_warehouse_build(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Build all nine gold tables in a fresh warehouse and report their sizes."""
     return build_warehouse(spark, landing_dir, run_dir(spark, "gold-warehouse"))
+
+
+def publish_current(wh: Warehouse, landing_dir: str, schema: str = "gold_current") -> None:
+    """Write every gold table with each record once, under the same names in ``schema``."""
+    wh.create_namespace(schema)
+    for name in GOLD_ORDER:
+        spec = GOLD_SPECS[name]
+        if spec.landing == "raw_date":  # the calendar has no versions, only repeated rows
+            rows = gold_frame(spec, read_landing(wh.spark, landing_dir, spec.landing)).distinct()
+        else:
+            rows = current_gold(wh.spark, landing_dir, name).select(*spec.columns)
+        wh.table(f"{schema}.{name}").overwrite(rows, mode="replace")
+
+
+def current_schema_build(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Build schemas gold and gold_current, and count each one's tables by their bare names."""
+    wh = Warehouse(spark, run_dir(spark, "two-schemas"))
+    build_warehouse(spark, landing_dir, wh.root)
+    publish_current(wh, landing_dir)
+    before, counts = spark.catalog.currentDatabase(), []
+    for schema in ("gold", "gold_current"):
+        wh.use_namespace(schema)
+        counts.append(spark.sql(" UNION ALL ".join(
+            f"SELECT '{schema}' AS schema_name, '{name}' AS table_name, count(*) AS row_count FROM `{name}`"
+            for name in GOLD_ORDER)))
+    spark.catalog.setCurrentDatabase(before)
+    return counts[0].unionByName(counts[1])

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB) for the nine gold loads and the warehouse build."""
 
+from aurum.functions.duck_sql import GOLD_KEYS as _KEYS
 from aurum.functions.duck_sql import gold as _gold
 
 GOLD_CUSTOMER_LOAD_SQL = _gold("customer")
@@ -23,3 +24,9 @@ UNION ALL SELECT 'incident', (SELECT count(*) FROM raw_incident), 6
 UNION ALL SELECT 'renewal', (SELECT count(*) FROM raw_renewal), 5
 UNION ALL SELECT 'transaction', (SELECT count(*) FROM raw_transaction), 8
 """
+
+CURRENT_SCHEMA_BUILD_SQL = " UNION ALL ".join(
+    [f"SELECT 'gold' AS schema_name, '{t}' AS table_name, count(*) AS row_count FROM raw_{t}" for t in _KEYS]
+    + [f"SELECT 'gold_current', '{t}', count(DISTINCT {key}) FROM raw_{t}" for t, key in _KEYS.items()]
+    + ["SELECT 'gold', 'date_dim', count(*) FROM raw_date",
+       f"SELECT 'gold_current', 'date_dim', count(*) FROM (SELECT DISTINCT * FROM ({_gold('date_dim', 'raw_date')}))"])

@@ -12,6 +12,7 @@ PAIRS = [
     ("aurum.plans.gold", "aurum.plans.gold_sql"),
     ("aurum.plans.reports", "aurum.plans.reports_sql"),
     ("aurum.plans.accounts", "aurum.plans.accounts_sql"),
+    ("aurum.plans.privacy", "aurum.plans.privacy_sql"),
     ("aurum.plans.quality", "aurum.plans.quality_sql"),
     ("aurum.plans.merges", "aurum.plans.merges_sql"),
     ("aurum.streaming.ingest", "aurum.streaming.ingest_sql"),
