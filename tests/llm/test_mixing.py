@@ -28,6 +28,17 @@ def test_sample_shares(spark):
     assert abs(tokens["en"] / sum(tokens.values()) - 0.4) < 0.05
 
 
+def test_small_source_does_not_shrink_the_sample(spark):
+    rows = [(i, "w " * 1000, f"s{i % 4 * (i % 3 > 0)}", "en") for i in range(600)] + [(600, "w w", None, "en")]
+    out = mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"))
+    mean = {r.source: r for r in out.groupBy("source").agg(F.avg("probability").alias("p"), F.first("shares").alias("shares")).collect()}
+    share = {k: r.p * sum(x[2] == k for x in rows) / 600 for k, r in mean.items() if k}
+    assert abs(sum(share.values()) - 0.9) < 1e-3 and mean[None].p == 1
+    assert mean["s0"].p < mean["s1"].p <= 1
+    assert all(abs(mean[k].shares.source.reached - v / 0.9) < 1e-3 for k, v in share.items())
+    assert mean[None].shares.source.asked > mean[None].shares.source.reached > 0
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b", "s", "en", 1), (1, "a b", "s", "en", 1), (2, None, None, None, 2), (None, "x | y", "s", None, 3), (3, "", "t", "fr", 4)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, kept int")
