@@ -17,6 +17,8 @@ combination that occurs), so the steps run in a single partition.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,10 +30,14 @@ TEMPER = {"source": 0.9, "lang": 0.95, "topic": 1.0}
 #: Part of all tokens that a sample with these targets holds.
 RETENTION = 0.9
 STEPS_PER_JOB = 4
+#: Raking ends here at the latest and tells the gap that remains.
+MOST_STEPS = 200
 TOLERANCE = 1e-6
 #: The room of a cell that may grow without limit.
 ENDLESS = 1e290
 
+log = logging.getLogger(__name__)
+
 
 def topic_of(text: Column) -> Column:
     """A coarse topic, by what a text holds."""
@@ -76,7 +82,12 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], retention: float | Non
     Shares add up to one.  With ``retention`` they add up to that part of the tokens that
     have targets, and no cell's share exceeds its part of all tokens: values that hold less
     than their target are kept whole.  ``gap`` is how far the worst value is off what it can
-    reach.
+    reach.  It is above ``TOLERANCE`` if targets contradict each other, or after ``MOST_STEPS``.
+
+    A contradiction is proven as follows.  If some shares x* met all targets, each step would
+    bring the cells closer to x*, in relative entropy by half the square of what it moves.  A
+    sweep can gain no more than sum((x* - share) * growth), with growth the change in log(weight)
+    and x* between 0 and the room.  Where that is less than the gap calls for, there is no x*.
     """
     for name, target in targets.items():
         cells = cells.join(target.select(F.col("value").alias(name), F.col("target").alias(f"to_{name}")), name, "left")
@@ -96,19 +107,25 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], retention: float | Non
         cells = cells.drop(f"to_{name}").join(values, name)
     cells = saved(cells.coalesce(1), "cells")
     order = [x for x in DIMENSIONS if x in cells.columns]
-    off = None
-    while True:
+    for _ in range(0, MOST_STEPS, STEPS_PER_JOB):
         cells = cells.coalesce(1)
         for _ in range(STEPS_PER_JOB):
+            cells = cells.withColumns({"before": F.col("weight"), "held": F.least("room", "weight")})
             for name in names:
                 cells = _filled(cells, F.col(f"to_{name}"), [name], order)
         cells = saved(cells, "cells")
         shares = cells.withColumn("share", F.least("room", "weight"))
         gaps = [F.abs(F.sum("share").over(Window.partitionBy(name)) - F.col(f"to_{name}")) for name in names]
-        last, off = off, shares.coalesce(1).select(F.greatest(F.lit(0.0), *gaps).alias("gap")).agg(F.max("gap")).first()[0] or 0.0
-        if off <= TOLERANCE or (last is not None and off > 0.9 * last):
+        growth = F.when((F.col("before") > 0) & (F.col("weight") > 0), F.ln("weight") - F.ln("before")).otherwise(0.0)
+        gain = F.greatest((F.least("room", F.lit(1.0)) - F.col("held")) * growth, -F.col("held") * growth)
+        last = shares.coalesce(1).select(F.greatest(F.lit(0.0), *gaps).alias("gap"), gain.alias("gain")).agg(
+            F.max("gap").alias("gap"), F.sum("gain").alias("gain")).first()
+        off = last.gap or 0.0
+        if off <= TOLERANCE or last.gain < off * off / (2 * len(names)):
             break
-    return shares.drop("room", "weight", *(f"to_{name}" for name in names)).withColumn("gap", F.lit(off))
+    if off > TOLERANCE:
+        log.warning("A share of %s stays %.6f off its target", ", ".join(names), off)
+    return shares.drop("room", "weight", "before", "held", *(f"to_{name}" for name in names)).withColumn("gap", F.lit(off))
 
 
 def _with_shares(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:

@@ -39,6 +39,24 @@ def test_small_source_does_not_shrink_the_sample(spark):
     assert mean[None].shares.source.asked > mean[None].shares.source.reached > 0
 
 
+def test_rake_converges_after_a_slow_start(spark):
+    part = 1e-4
+    cells = spark.createDataFrame([("x", "p", 0.5 - part), ("x", "q", part), ("y", "p", part), ("y", "q", 0.5 - part)],
+                                  "source string, lang string, tokens double")
+    want = {"source": {"x": 0.7, "y": 0.3}, "lang": {"p": 0.3, "q": 0.7}}
+    out = rake(cells, {k: spark.createDataFrame([*v.items()], "value string, target double") for k, v in want.items()}).collect()
+    for name, shares in want.items():
+        assert all(abs(sum(r.share for r in out if r[name] == k) - v) < 1e-5 for k, v in shares.items())
+    assert out[0].gap < 1e-5
+
+
+def test_contradicting_targets_are_told(spark):
+    cells = spark.createDataFrame([("x", "p", 1.0), ("y", "q", 1.0)], "source string, lang string, tokens double")
+    want = {"source": [("x", 0.9), ("y", 0.1)], "lang": [("p", 0.5), ("q", 0.5)]}
+    out = rake(cells, {k: spark.createDataFrame(v, "value string, target double") for k, v in want.items()})
+    assert abs(out.first().gap - 0.4) < 1e-6
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b", "s", "en", 1), (1, "a b", "s", "en", 1), (2, None, None, None, 2), (None, "x | y", "s", None, 3), (3, "", "t", "fr", 4)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, kept int")
