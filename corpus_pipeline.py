@@ -24,14 +24,25 @@ def reject_junk(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the lines that ten or more of them share."""
-    return drop_frequent_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """All documents, without the lines that ten or more of them share, and with a ``row_key`` of their own."""
+    texts = drop_frequent_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return texts.withColumn("row_key", F.monotonically_increasing_id())
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of every group of near copies."""
-    copies = near_duplicate_classes(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document, the one with the smallest id, of every group of near copies.
+
+    Rows are told apart by ``row_key``, since ids may be null, repeated or used twice.  The
+    key must be stored with the rows, as each reading could number them anew; rows without
+    one are stored with a key first.  The result no longer has it.
+    """
+    if "row_key" not in docs.columns:
+        docs = saved(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    classes = near_duplicate_classes(docs.select(F.col("row_key").alias("doc_id"), "text"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = (classes.select(F.col("doc_id").alias("row_key"), "component_id").join(docs.select("row_key", "doc_id"), "row_key")
+             .groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key")).select("row_key"))
+    return docs.join(first, "row_key", "left_semi").select([x for x in docs.columns if x != "row_key"])
 
 
 def sample_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
