@@ -40,10 +40,10 @@ def test_small_source_does_not_shrink_the_sample(spark):
 
 
 def test_rake_converges_after_a_slow_start(spark):
-    part = 1e-4
+    part = 1e-5
     cells = spark.createDataFrame([("x", "p", 0.5 - part), ("x", "q", part), ("y", "p", part), ("y", "q", 0.5 - part)],
                                   "source string, lang string, tokens double")
-    want = {"source": {"x": 0.7, "y": 0.3}, "lang": {"p": 0.3, "q": 0.7}}
+    want = {"source": {"x": 0.7, "y": 0.3}, "lang": {"p": 0.5, "q": 0.5}}
     out = rake(cells, {k: spark.createDataFrame([*v.items()], "value string, target double") for k, v in want.items()}).collect()
     for name, shares in want.items():
         assert all(abs(sum(r.share for r in out if r[name] == k) - v) < 1e-5 for k, v in shares.items())
