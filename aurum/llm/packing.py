@@ -3,7 +3,9 @@
 Documents are tokenised and cut where they exceed the sequence length.  What is
 left is a cutting-stock problem: fill as few sequences as possible with pieces of
 given lengths.  Only the histogram of lengths matters for that, in ``CLASSES``
-steps, so the problem has the same small size for any corpus:
+steps, so the problem has the same small size for any corpus.  Pieces of fewer than
+``SHORT`` steps are first joined into bundles of nearly whole steps, which are then
+placed like pieces, so rounding a length up to the next step wastes little.
 
 * a linear program over patterns (how many pieces of each length class share a
   sequence) gives the number of sequences per pattern;
@@ -12,7 +14,7 @@ steps, so the problem has the same small size for any corpus:
   ``STALL`` more patterns improve it by less than a fifth of that;
 * counts are rounded down, and the few pieces left over are packed largest first.
 
-Every piece has a rank among the pieces of its length class, from counts per task,
+Every bundle has a rank among the bundles of its length class, from counts per task,
 and the rank tells its pattern, its sequence and its place there.
 """
 
@@ -21,104 +23,133 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aurum.llm.text_arrays import Block, blocks, span_strings
+from aurum.llm.word_ids import WordIds
 from aurum.session import saved
 
 CLASSES = 128
+SHORT = 16
 GAP = 0.005
 STALL = 200
-CACHED_WORDS = 300_000
 JOINED_WORDS = 2000
-
-_ids_of: dict[str, dict[str, bytes]] = {}
-_tokenizers: dict[str, tuple] = {}
+BLOCK_BYTES = 1 << 22
 
 
+@cache
 def _tokenizer(path: str) -> tuple:
     """The tokenizer, and for every id whether it ends a word."""
     from tokenizers import Tokenizer
-    if path not in _tokenizers:
-        tokenizer = Tokenizer.from_file(path)
-        last = np.zeros(tokenizer.get_vocab_size() + 1, dtype=bool)
-        last[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-        _tokenizers[path] = tokenizer, last
-    return _tokenizers[path]
+    tokenizer = Tokenizer.from_file(path)
+    last = np.zeros(tokenizer.get_vocab_size() + 1, dtype=bool)
+    last[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+    return tokenizer, last
 
 
-def _encode_new(path: str, words: list[str]) -> Iterator[tuple[str, bytes]]:
-    """Ids of words: many at once where they are all letters, which makes one word of each."""
+def _encode(path: str, words: list[str]) -> Iterator[bytes]:
+    """Ids of words (little-endian, 32 bits): many at once where they are all letters, which makes one word of each."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer, last = _tokenizer(path)
+    known, single = {}, [x for x in words if not x.isalpha()]
     letters = [x for x in words if x.isalpha()]
-    single = [x for x in words if not x.isalpha()]
     for i in range(0, len(letters), JOINED_WORDS):
         part = letters[i:i + JOINED_WORDS]
-        ids = np.array(tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
         ends = (4 * (np.flatnonzero(last[ids]) + 1)).tolist()
         if len(ends) == len(part):
             raw = ids.tobytes()
-            yield from zip(part, (raw[a:b] for a, b in zip([0, *ends], ends)))
+            known.update(zip(part, (raw[a:b] for a, b in zip([0, *ends], ends))))
         else:  # a letter that falls apart in lower case
             single += part
     for word, found in zip(single, tokenizer.encode_batch_fast(single, add_special_tokens=False)):
-        yield word, np.array(found.ids, "<u4").tobytes()
+        known[word] = np.array(found.ids, "<u4").tobytes()
+    return map(known.__getitem__, words)
+
+
+@cache
+def _ids_of_words(path: str) -> WordIds:
+    return WordIds(partial(_encode, path))
 
 
-def _encode(path: str, words: set[str]) -> dict[str, bytes]:
-    """Token ids (little-endian, 32 bits) of words, kept for the later tasks of this worker.
+def _words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of words, and per text the index of its first.
 
-    A letter and the comma or full stop after it are always separate tokens, and
-    case is ignored, so "Word," costs no more than a look at "word" and ",".
+    A comma or full stop that ends a word after a plain letter counts as a word of its own: it
+    always has its own token, and so fewer different words are left to encode.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    known = _ids_of.setdefault(path, {})
-    if len(known) > CACHED_WORDS:
-        known.clear()
-    parts = {}
-    for word in words - known.keys():
-        stem, tail = (word[:-1], word[-1]) if word[-1:] in (",", ".") and word[-2:-1].isalpha() else (word, "")
-        parts[word] = (stem.lower() if stem.isascii() and stem.isalpha() else stem, tail)
-    new = list({x for pair in parts.values() for x in pair} - known.keys())
-    known.update(_encode_new(path, new))
-    for word, (stem, tail) in parts.items():
-        known[word] = known[stem] + known[tail]
-    return known
-
-
-def token_ids(texts: list[str | None], path: str) -> Iterator[bytes]:
+    starts, ends, first = block.words()
+    letter, mark = block.data[ends - 2] | 32, block.data[ends - 1]
+    split = np.flatnonzero((ends - starts > 1) & (letter >= 97) & (letter <= 122) & ((mark == 44) | (mark == 46)))
+    cuts = ends[split] - 1
+    return np.insert(starts, split + 1, cuts), np.insert(ends, split, cuts), first + np.searchsorted(split, first)
+
+
+def token_ids(texts: pa.Array, path: str) -> Iterator[bytes]:
     """The ids of every text.  White space always ends a token, so words are looked up one by one."""
-    for i in range(0, len(texts), 256):
-        words = [(x or "").replace("\n", " ").split(" ") for x in texts[i:i + 256]]
-        known = _encode(path, set().union(*words))
-        get = known.__getitem__
-        for text in words:
-            yield b"".join(map(get, text))
+    for block in blocks(texts, BLOCK_BYTES):
+        if b"<|" not in block.data.tobytes():  # special tokens are the only ones to mind case
+            block = block.lowered()
+        starts, ends, first = _words(block)
+        ids, counts = _ids_of_words(path)(span_strings(block.data, starts, ends))
+        borders = np.append(0, np.cumsum(counts))[first].tolist()
+        for a, b in zip(borders, borders[1:]):
+            yield ids[a:b].tobytes()
+
+
+def _bundles(lengths: list[int], step: int) -> list[list[int]]:
+    """Pieces to pack as one: short ones together, so that their total comes close to a multiple of ``step``.
+
+    The least size goes round from half of ``SHORT`` steps to one and a half, so that bundles of
+    equal pieces still come in different sizes, which fill a sequence better.
+    """
+    done, opened, total = [], [], 0
+    for i, length in enumerate(lengths):
+        if length >= SHORT * step:
+            done.append([i])
+            continue
+        if total + length > 4 * SHORT * step:
+            done.append(opened)
+            opened, total = [], 0
+        opened.append(i)
+        total += length
+        least = SHORT * step * (2 + len(done) % 5) // 4
+        if total >= least and -total % step <= step // 16:
+            done.append(opened)
+            opened, total = [], 0
+    return [*done, opened] if opened else done
 
 
 def _cut(path: str, capacity: int, end_id: int, keep_ids: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = int.from_bytes(os.urandom(7), "little")
-        ranks = np.zeros(CLASSES + 1, np.int64)
+        chunk, step = TaskContext.get().partitionId(), capacity // CLASSES
+        used = np.zeros(CLASSES + 1, np.int64)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            rows, columns = [], {k: [] for k in ("start", "length", "ids_crc32", "doc_tokens", "size", "rank", "ids")}
-            for row, ids in enumerate(token_ids(batch["text"].to_pylist(), path)):
+            rows, columns = [], {k: [] for k in ("start", "length", "ids_crc32", "doc_tokens", "ids")}
+            for row, ids in enumerate(token_ids(batch["text"], path)):
                 ids += end
                 for start in range(0, len(ids) // 4, capacity):
                     piece = ids[4 * start:4 * (start + capacity)]
-                    size = -(-(len(piece) // 4) * CLASSES // capacity)
                     rows.append(row)
-                    for name, value in zip(columns, (start, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, size,
-                                                     int(ranks[size]), piece if keep_ids else None)):
+                    for name, value in zip(columns, (start, len(piece) // 4, zlib.crc32(piece), len(ids) // 4,
+                                                     piece if keep_ids else None)):
                         columns[name].append(value)
-                    ranks[size] += 1
-            arrays = [batch["doc_id"].take(pa.array(rows, pa.int64())), pa.array([chunk] * len(rows), pa.int64())]
+            size, rank, place = np.zeros((3, len(rows)), np.int64)
+            for bundle in _bundles(columns["length"], step):
+                total = -(-sum(columns["length"][i] for i in bundle) // step)
+                size[bundle], rank[bundle], place[bundle] = total, used[total], range(len(bundle))
+                used[total] += 1
+            arrays = [batch["doc_id"].take(pa.array(rows, pa.int64())), pa.array([chunk] * len(rows), pa.int64()),
+                      *map(pa.array, (size, rank, place))]
             arrays += [pa.array(x, pa.binary() if k == "ids" else pa.int64()) for k, x in columns.items()]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "chunk", *columns])
+            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "chunk", "size", "rank", "place", *columns])
     return cut
 
 
@@ -219,14 +250,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
     """
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    names = ("start", "length", "ids_crc32", "doc_tokens", "size", "rank")
+    names = ("size", "rank", "place", "start", "length", "ids_crc32", "doc_tokens")
     pieces = saved(docs.mapInArrow(_cut(tokenizer, capacity, end_id, keep_ids), ", ".join(
         [f"doc_id {kind}", "chunk long", *(f"{x} long" for x in names), "ids binary"])), "pieces")
-    counts = pieces.groupBy("size", "chunk").agg(F.count(F.lit(1)).alias("n"))
+    bundles = pieces.where("place = 0")
+    counts = bundles.groupBy("size", "chunk").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("size").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
     demand = np.zeros(CLASSES + 1, np.int64)
-    for row in pieces.groupBy("size").count().collect():  # at most CLASSES rows
+    for row in bundles.groupBy("size").count().collect():  # at most CLASSES rows
         demand[row["size"]] = row["count"]
     slots = docs.sparkSession.createDataFrame(
         _slots(cutting_plan(demand)), "size long, low long, high long, first long, each long, slot long")
@@ -234,15 +266,20 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
     placed = (ranked.join(F.broadcast(slots), "size").where("rank >= low and rank < high")
               .withColumns({"sequence_id": F.expr("first + (rank - low) div each"),
                             "slot": F.expr("slot + (rank - low) % each")}))
-    so_far = Window.partitionBy("sequence_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy("sequence_id").orderBy("slot", "place").rowsBetween(Window.unboundedPreceding, -1)
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
                          F.coalesce(F.sum("length").over(so_far), F.lit(0)).alias("offset"),
                          *(["ids"] if keep_ids else []))
 
 
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def tokenizer_path() -> str:
-    """The word tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    """The word tokenizer."""
+    return tokenizer_file("word_bpe_49k.json")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

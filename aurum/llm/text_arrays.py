@@ -54,6 +54,22 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(h + (ends - starts).astype(np.uint64) * _BASE)
 
 
+def span_strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Each ``data[start:end]`` as a string; the spans are sorted and don't overlap."""
+    border = np.zeros(len(data) + 1, np.int8)
+    border[starts] += 1
+    border[ends] -= 1
+    inside = np.cumsum(border[:-1], dtype=np.int8).view(bool)
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])
+
+
+def gathered(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each ``values[start:start + length]``, one after another."""
+    before = np.cumsum(lengths) - lengths
+    return values[np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)]
+
+
 @dataclass
 class Block:
     """Some rows of a text column: the bytes, and where each document begins."""

@@ -63,3 +63,11 @@ def test_whole_table(spark):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{path}/documents.parquet").collect()}
     assert check(texts, packed_documents(spark, path).collect()) > 0.95
+
+
+def test_short_texts_fill_their_sequences(spark):
+    for words in (7, 19, 32):
+        df = spark.range(6000).selectExpr("id AS doc_id", f"repeat('the ', {words}) AS text")
+        rows = pack_documents(df, tokenizer_path()).collect()
+        assert {r.length for r in rows} == {words + 1} and len(rows) == 6000
+        assert sum(r.length for r in rows) > 0.95 * 4096 * len({r.sequence_id for r in rows})
