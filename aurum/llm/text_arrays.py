@@ -23,6 +23,10 @@ BLOCK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+NO_LETTER = np.zeros(256, dtype=bool)  # all ASCII characters but letters
+NO_LETTER[[x for x in range(128) if not chr(x).isalpha()]] = True
+NO_LETTER_OR_DIGIT = NO_LETTER.copy()
+NO_LETTER_OR_DIGIT[48:58] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -86,9 +90,12 @@ class Block:
         """The same block with A-Z in lower case; other letters stay."""
         return Block(self.first_row, _LOWER[self.data], self.offsets)
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Starts and ends of all words, and per document the index of its first word."""
-        inside = np.append(~_SPACE[self.data], False)
+    def words(self, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts and ends of all words, and per document the index of its first word.
+
+        ``between`` tells for each byte whether it separates words; by default white space does.
+        """
+        inside = np.append(~between[self.data], False)
         border = np.zeros(len(self.data) + 1, dtype=bool)
         border[self.offsets] = True
         before = np.empty_like(inside)
