@@ -28,7 +28,9 @@ from aurum.llm.packing import tokenizer_file
 from aurum.llm.text_arrays import Block, blocks, gathered
 from aurum.llm.word_ids import WordIds
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
+KEPT_WORDS = 150_000
+KEPT_PAIRS = 300_000
 SPACE, LETTER, NUMBER, OTHER, UNKNOWN = range(5)
 _BYTES = [bytes([x]) for x in range(256)]
 ENDINGS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")  # letters that form a word with an apostrophe before them
@@ -71,7 +73,7 @@ class ByteBpe:
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
         self.kinds = np.full(0x110000, UNKNOWN, np.uint8)
         self.apart: dict[tuple[int, int], bool] = {}
-        self.ids_of_words = WordIds(self.encode_words)
+        self.ids_of_words = WordIds(self.encode_words, KEPT_WORDS)
 
     # ------------------------------------------------------------------ words
     def _kind(self, char: str) -> int:
@@ -170,6 +172,8 @@ class ByteBpe:
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, as little-endian 32-bit numbers."""
+        if len(self.apart) > KEPT_PAIRS:
+            self.apart.clear()
         gc.disable()  # the trie has a dictionary for each node and no cycles
         try:
             return self._walk(words)

@@ -40,6 +40,7 @@ SHORT = 16
 GAP = 0.005
 STALL = 200
 JOINED_WORDS = 2000
+KEPT_WORDS = 700_000
 BLOCK_BYTES = 1 << 22
 
 
@@ -75,7 +76,7 @@ def _encode(path: str, words: list[str]) -> Iterator[bytes]:
 
 @cache
 def _ids_of_words(path: str) -> WordIds:
-    return WordIds(partial(_encode, path))
+    return WordIds(partial(_encode, path), KEPT_WORDS)
 
 
 def _words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

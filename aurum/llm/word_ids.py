@@ -14,17 +14,17 @@ import pyarrow.compute as pc
 
 from aurum.llm.text_arrays import gathered
 
-KEPT_WORDS = 700_000
 
 
 class WordIds:
     """Ids by word, remembered from block to block.
 
     ``encode`` gives the ids of new words as little-endian 32-bit numbers.  Words that did not
-    occur among the last ``KEPT_WORDS`` different ones may be forgotten.
+    occur among the last ``kept`` different ones may be forgotten.
     """
 
-    def __init__(self, encode: Callable[[list], Iterable[bytes]]):
+    def __init__(self, encode: Callable[[list], Iterable[bytes]], kept: int):
+        self.kept = kept
         self.encode = encode
         self.recent: dict = {}
         self.older: dict = {}
@@ -33,7 +33,7 @@ class WordIds:
         """The ids of all words in a row, and how many each word has."""
         coded = pc.dictionary_encode(words)
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.recent) > KEPT_WORDS:
+        if len(self.recent) > self.kept:
             self.recent, self.older = {}, self.recent
         ids = list(map(self.recent.get, distinct))
         missing = [i for i, x in enumerate(ids) if x is None]
