@@ -1,8 +1,8 @@
 """aurum: typed, versioned insurance warehouse tables built with Spark.
 
 The package turns raw landing extracts (all-text columns, as they arrive)
-into clean gold tables, keeps every table version as an immutable Parquet
-snapshot with an audit history, and offers the maintenance jobs a data team
+into clean gold tables, keeps every table version as a Parquet folder
+of its own with an audit history, and offers the maintenance jobs a data team
 runs on such tables: compaction, Z-order clustering, time travel, restore and
 vacuum.  Reports, data-quality checks, incremental merges, streaming ingest
 and a few learned models are built on top of the same cleaning rules.

@@ -1,173 +1,67 @@
-"""Nightly incremental upserts with merge-on-read and periodic compaction.
+"""Nightly loads of a large table by upsert, without rewriting it every night.
 
-Each night's landing rows (one *batch*: the rows that arrived on one UTC
-day) are upserted into a gold table by key: a row replaces the stored one
-when its ``LoadedAt`` is later, and copies count once.  Rather than
-rewriting the whole table every night, a batch is appended as its own
-partition folder and the table version records which folders it spans; a
-read resolves the latest row per key (merge-on-read).  Compaction merges the
-small folders of several nights into one folder per group, without changing
-the resolved rows.
+A night's rows are the landing rows that arrived on one UTC day.  A run appends the rows of
+all nights that are pending as one more data folder, in arrival order, and reading takes the
+latest row of every key.  The history gets one version per night, so a stopped run goes on
+where it ended, and a night can still be read as it was.
 
-Because "latest ``LoadedAt`` wins" does not depend on the order merges are
-applied in, a run that finds many pending nights (a backfill, or a restart
-after a stop) processes them all in one Spark job, partitioned by night, and
-then publishes one version per night, and one OPTIMIZE version after every
-``compact_every`` nights and after the last.  The high-water mark (the last
-completed night) is stored in each version, so a stopped run resumes after
-the last published night; a night whose data was written but not published
-is simply written again, and the unpublished folder is invisible.
+The last night of the run before is looked at again, since more rows may have landed on
+that day; rows that the table has already are left out.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aurum.functions.cleaners import utc_date
-from aurum.sources.warehouse import DELTA_PARTITION, Commit, VersionedTable, list_partition_files
+from aurum.operators.maintenance import compact
+from aurum.sources.warehouse import UTC, Table, Version
 
-DAY = DELTA_PARTITION
 
+def _midnight(day: dt.date) -> dt.datetime:
+    return dt.datetime(day.year, day.month, day.day, tzinfo=UTC)
 
-def _folder_files(table: VersionedTable, folder: str) -> dict[str, tuple[int, int]]:
-    """Per partition subfolder of ``folder``: (data files, bytes)."""
-    out: dict[str, tuple[int, int]] = {}
-    for value, _, size in list_partition_files(table.spark, f"{table.snapshot_dir}/{folder}"):
-        n, b = out.get(value, (0, 0))
-        out[value] = (n + 1, b + size)
-    return out
 
-
-def _write_by_day(df: DataFrame, path: str, rows_per_day: dict[str, int], rows_per_file: int
-                  ) -> None:
-    """One folder per night; a night larger than ``rows_per_file`` spreads over files."""
-    biggest = max(rows_per_day.values()) if rows_per_day else 1
-    salts = max(1, math.ceil(biggest / rows_per_file))
-    if salts == 1:
-        out = df.repartition(DAY)
-    else:
-        salt = F.pmod(F.xxhash64(*df.columns), F.lit(salts))
-        out = df.repartition(len(rows_per_day) * salts, F.col(DAY), salt)
-    (out.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-     .partitionBy(DAY).parquet(path))
-
-
-def nightly_upsert(table: VersionedTable, rows: DataFrame, key: str, order_by: str = "LoadedAt",
-                   batch_of: Column | None = None, compact_every: int | None = None,
-                   rows_per_file: int = 5_000_000, max_batches: int | None = None) -> Commit:
+def nightly_upsert(table: Table, rows: DataFrame, key: str, order_by: str = "LoadedAt",
+                   compact_every: int | None = None, max_nights: int | None = None) -> Version:
     """Upsert every pending night of ``rows`` into ``table``; return the last version.
 
-    ``rows`` are cleaned landing rows carrying ``order_by``.  ``max_batches``
-    stops after that many nights (a bounded nightly window).
+    ``rows`` are cleaned landing rows with ``order_by``, the time they landed; the latest row of a
+    ``key`` wins, copies count once, and rows without a time are left out.  ``compact_every`` merges small files after so many nights
+    and after the last.  ``max_nights`` stops after that many nights.
     """
     latest = table.latest()
-    state = table.high_water()
-    high = state.get("highWater")
-    since = int(state.get("batchesSinceCompaction") or 0)
-    staged = rows.withColumn(DAY, batch_of if batch_of is not None else utc_date(order_by))
-    if high:
-        staged = staged.where(F.col(DAY) > F.lit(dt.date.fromisoformat(high)))
-
-    per_day = {r[0].isoformat(): r[1]
-               for r in staged.groupBy(DAY).count().collect()}
-    days = sorted(per_day)
-    if max_batches is not None:
-        days = days[:max_batches]
+    pending = rows.select(latest.schema.names)
+    if latest.loaded_through:
+        since = F.col(order_by) >= F.lit(_midnight(latest.loaded_through))
+        known = table.landed(latest).where(since).select(key, order_by)
+        pending = pending.where(since).join(known, [key, order_by], "left_anti").select(latest.schema.names)
+    nights = dict(pending.groupBy(utc_date(order_by)).count().collect())  # one row per night
+    days = sorted(x for x in nights if x)[:max_nights]
     if not days:
         return latest
-    staged = staged.where(F.col(DAY) <= F.lit(dt.date.fromisoformat(days[-1])))
-    per_day = {d: per_day[d] for d in days}
-
-    # New keys by the night they first arrive, to know each version's row count.
-    first_seen = staged.groupBy(key).agg(F.min(DAY).alias("__first"))
+    end = _midnight(days[-1] + dt.timedelta(days=1))
+    pending = pending.where(F.col(order_by) < F.lit(end))
+    first = pending.groupBy(key).agg(F.min(utc_date(order_by)).alias("night"))
     if latest.num_rows:
-        first_seen = first_seen.join(table.read_commit(latest).select(key), key, "left_anti")
-    new_keys = {r[0].isoformat(): r[1]
-                for r in first_seen.groupBy("__first").count().collect()}
-
-    data_cols = [c for c in rows.columns]
-    day_folder = table.new_folder()
-    _write_by_day(staged.select(*data_cols, DAY), f"{table.snapshot_dir}/{day_folder}",
-                  per_day, rows_per_file)
-    day_files = _folder_files(table, day_folder)
-
-    # Compaction groups: every ``compact_every`` nights, and the last nights.
-    group_end: dict[str, str] = {}
+        first = first.join(table.landed(latest).select(key), key, "left_anti")
+    new_keys = dict(first.groupBy("night").count().collect())
+
+    folder = table.new_folder()
+    pending.repartitionByRange(F.col(order_by)).sortWithinPartitions(order_by).write.parquet(f"{table.data_dir}/{folder}")
+    versions, count = [], latest.num_rows
+    whole = table.described([*latest.folders, folder], latest.schema, "MERGE", {}, 0, merge_key=key, order_by=order_by)
+    for i, day in enumerate(days, 1):
+        count += new_keys.get(day, 0)
+        state = {"num_rows": count, "loaded_through": day,
+                 "landed_before": _midnight(day + dt.timedelta(days=1))}
+        versions.append(table.changed(whole, "MERGE", {"night": day.isoformat(), "rows": nights[day]}, **state))
+        if compact_every and i % compact_every == 0 and i < len(days):  # written together, so nothing is left to merge
+            versions.append(table.changed(whole, "OPTIMIZE", {"night": day.isoformat()}, **state))
+    table.record(versions)
     if compact_every:
-        ends = []
-        for i, d in enumerate(days):
-            if (since + i + 1) % compact_every == 0 or i == len(days) - 1:
-                ends.append(i)
-        start = 0
-        for e in ends:
-            for d in days[start:e + 1]:
-                group_end[d] = days[e]
-            start = e + 1
-    group_files: dict[str, tuple[int, int]] = {}
-    group_folder = None
-    if group_end:
-        group_folder = table.new_folder()
-        mapping = table.spark.createDataFrame(
-            [(dt.date.fromisoformat(d), dt.date.fromisoformat(g)) for d, g in group_end.items()],
-            f"{DAY} date, __group date")
-        grouped = (staged.join(F.broadcast(mapping), DAY)
-                   .drop(DAY).withColumnRenamed("__group", DAY)
-                   .select(*data_cols, DAY))
-        group_rows: dict[str, int] = {}
-        for d, g in group_end.items():
-            group_rows[g] = group_rows.get(g, 0) + per_day[d]
-        _write_by_day(grouped, f"{table.snapshot_dir}/{group_folder}", group_rows, rows_per_file)
-        group_files = _folder_files(table, group_folder)
-
-    base_files = table._snapshot_files(latest.snapshot)
-    base = (len(base_files), sum(s for _, s in base_files))
-    prior = tuple(latest.deltas)
-    prior_counts = [(0, 0)]
-    if prior:
-        listed = table.files(latest.version)
-        prior_counts = [(len(listed) - base[0], sum(s for _, s in listed) - base[1])]
-    rows_now = latest.num_rows
-    compacted_upto = None
-    specs = []
-    common = {"snapshot": latest.snapshot, "merge_key": key, "order_by": order_by}
-    for i, d in enumerate(days):
-        rows_now += new_keys.get(d, 0)
-        first_open = days[days.index(compacted_upto) + 1] if compacted_upto else days[0]
-        deltas = list(prior)
-        if compacted_upto:
-            deltas.append((group_folder, None, compacted_upto))
-        deltas.append((day_folder, first_open, d))
-        files = _count(base, prior_counts, group_files, day_files, compacted_upto, first_open, d)
-        params = {"highWater": d, "batchRows": per_day[d],
-                  "batchesSinceCompaction": (since + i + 1) % (compact_every or 10**9)}
-        specs.append(dict(common, operation="MERGE", parameters=params, num_rows=rows_now,
-                          num_files=files[0], size_in_bytes=files[1], deltas=deltas))
-        if group_end.get(d) == d:
-            compacted_upto = d
-            files = _count(base, prior_counts, group_files, day_files, d, None, None)
-            specs.append(dict(common, operation="OPTIMIZE",
-                              parameters=dict(params, batchesSinceCompaction=0,
-                                              compactedThrough=d),
-                              num_rows=rows_now, num_files=files[0], size_in_bytes=files[1],
-                              deltas=list(prior) + [(group_folder, None, d)]))
-    last = table.publish_commits(specs, rows.schema)[-1]
-    table.refresh()
-    return last
-
-
-def _count(base, prior, group_files, day_files, compacted_upto, first_open, last_open):
-    n = base[0] + sum(p[0] for p in prior)
-    b = base[1] + sum(p[1] for p in prior)
-    if compacted_upto:
-        for g, (fn, fb) in group_files.items():
-            if g <= compacted_upto:
-                n, b = n + fn, b + fb
-    if first_open and last_open:
-        for d, (fn, fb) in day_files.items():
-            if first_open <= d <= last_open:
-                n, b = n + fn, b + fb
-    return n, b
+        compact(table, always=True)
+    return table.latest()

@@ -2,22 +2,21 @@
 
 * ``compact``      rewrite many small files as fewer large ones (OPTIMIZE).
 * ``zorder``       cluster rows by several columns at once (ZORDER BY).
-* ``vacuum``       delete snapshots no version needs any more (VACUUM).
+* ``vacuum``       delete data that no version needs any more (VACUUM).
 * ``verify_rewrite`` check a layout rewrite kept the rows and cut files.
 * ``multiset_diff`` / ``version_diff`` rows added and removed between versions.
 * ``guarded_overwrite`` overwrite, then roll back when too few rows arrive.
 * ``file_skipping_stats`` how many files an equality filter has to open.
 
-Data always moves through Spark: rewrites read the old snapshot and write a
-new one with ``coalesce`` (no shuffle) or ``repartitionByRange`` (one range
-shuffle).  Only metadata and bounded samples reach the driver.
+Data always moves through Spark: rewrites read the old files and write new
+ones with ``coalesce`` (no shuffle) or one shuffle by file.  Only metadata and bounded samples reach the driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import heapq
 import math
-import re
 import time
 
 import numpy as np
@@ -26,39 +25,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aurum.session import hadoop_fs
-from aurum.sources.warehouse import UTC, VersionedTable
+from aurum.session import hadoop_fs, made_here
+from aurum.sources.warehouse import Table, utc
 
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
 DEFAULT_RETENTION_HOURS = 168
-SNAPSHOT_NAME = re.compile(r"^\d{6}-[0-9a-f]{10}$")
 
 
 # ---------------------------------------------------------------- compaction
-def compact(table: VersionedTable, target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES
-            ) -> DataFrame:
-    """Rewrite the current version's files as ``ceil(bytes / target)`` files.
-
-    Input partitions are merged with ``coalesce``, so the rewrite is a single
-    stage without a shuffle.  When the file count would not fall, nothing is
-    written.  Returns one row: version, num_files_removed, num_files_added,
-    rows_before, rows_after.
+def compact(table: Table, target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES, always: bool = False) -> DataFrame:
+    """Merge the current version's small files into files of about ``target_file_bytes``.
+
+    Folders whose files already have half that size on average stay as they are, so a large
+    table is not rewritten for a few small loads.  Input partitions are merged with ``coalesce``,
+    a single stage without a shuffle.  When the file count would not fall, no data is written,
+    and a version is recorded only with ``always``.  Returns one row: version, num_files_removed,
+    num_files_added, rows_before, rows_after.
     """
-    current = table.latest()
-    files = table.files()
-    size = sum(s for _, s in files)
+    now = table.latest()
+    small, files, size = [], 0, 0
+    for folder in now.folders:
+        found = [n for _, n in table.folder_files([folder])]
+        if found and sum(found) < len(found) * target_file_bytes / 2:
+            small, files, size = [*small, folder], files + len(found), size + sum(found)
     wanted = max(1, math.ceil(size / target_file_bytes))
-    if wanted >= len(files):
-        row = (current.version, len(files), len(files), current.num_rows, current.num_rows)
-    else:
-        df = table.read_commit(current)
-        new = table.write_snapshot(
-            df, "OPTIMIZE", {"predicate": "[]", "targetFileBytes": target_file_bytes},
-            num_files=wanted, coalesce=True)
-        row = (new.version, len(files), new.num_files, current.num_rows, new.num_rows)
+    new, removed, added = now, 0, 0
+    if wanted < files:
+        folder = table.new_folder()
+        rows = table.landed(table.changed(now, "OPTIMIZE", {}, folders=small))
+        rows.coalesce(wanted).write.parquet(f"{table.data_dir}/{folder}")
+        new = table.record([table.described(
+            [*(x for x in now.folders if x not in small), folder], now.schema, "OPTIMIZE", {"targetFileBytes": target_file_bytes},
+            now.num_rows if now.merge_key else None, loaded_through=now.loaded_through, merge_key=now.merge_key,
+            order_by=now.order_by, landed_before=now.landed_before)])
+        removed, added = files, len(table.folder_files([folder]))
+    elif always:
+        new = table.record([table.changed(now, "OPTIMIZE", {})])
     return table.spark.createDataFrame(
-        [row], "version bigint, num_files_removed bigint, num_files_added bigint, "
-               "rows_before bigint, rows_after bigint")
+        [(new.version, removed, added, now.num_rows, new.num_rows)],
+        "version bigint, num_files_removed bigint, num_files_added bigint, rows_before bigint, rows_after bigint")
 
 
 # ------------------------------------------------------------------- z-order
@@ -72,44 +77,33 @@ def _sql_literal(value) -> str:
     return repr(value)
 
 
-def _rank_tree(ref: str, bounds: list, lo: int, hi: int) -> str:
-    """SQL counting the ``bounds`` <= value by a balanced tree of comparisons."""
-    if lo == hi:
-        return str(lo)
-    mid = (lo + hi) // 2
-    return (f"CASE WHEN {ref} < {_sql_literal(bounds[mid])} "
-            f"THEN {_rank_tree(ref, bounds, lo, mid)} "
-            f"ELSE {_rank_tree(ref, bounds, mid + 1, hi)} END")
+def _rank_tree(ref: str, bounds: list[tuple], low: int, high: int) -> str:
+    """SQL for the bucket of the greatest bound at or below the value, by a balanced tree of comparisons."""
+    if low == high:
+        return str(bounds[low - 1][1] if low else 1)
+    mid = (low + high) // 2
+    return (f"CASE WHEN {ref} < {_sql_literal(bounds[mid][0])} THEN {_rank_tree(ref, bounds, low, mid)} "
+            f"ELSE {_rank_tree(ref, bounds, mid + 1, high)} END")
 
 
 def rank_bucket(df: DataFrame, column: str, bits: int = 8, sample_rows: int = 100_000,
                 total_rows: int | None = None, seed: int = 17) -> Column:
     """Map a column to ``0 .. 2**bits - 1`` preserving order, NULL first.
 
-    Boundaries are quantiles of a seeded sample of at most ``sample_rows``
-    values, so the driver only ever sees a bounded sample; the mapping is a
-    tree of literal comparisons that whole-stage codegen compiles.
+    Buckets hold equal shares of the rows, as far as one value does not fill several: the values
+    after a frequent one keep the bucket that their place among all rows gives.  Boundaries are
+    quantiles of a seeded sample of about ``sample_rows`` values, and the mapping is a tree of
+    literal comparisons that whole-stage codegen compiles.
     """
-    col = F.col(column)
     n = total_rows if total_rows is not None else df.count()
-    fraction = 1.0 if n <= sample_rows else sample_rows / n
-    sample = (df.select(col.alias("v")).where(col.isNotNull())
-              .sample(withReplacement=False, fraction=fraction, seed=seed)
-              .limit(2 * sample_rows).collect())
-    values = sorted(r.v for r in sample)
-    slots = 2 ** bits - 1  # slot 0 is NULL
-    bounds = []
-    if values:
-        for i in range(1, slots):
-            b = values[min(len(values) - 1, (i * len(values)) // slots)]
-            if not bounds or b > bounds[-1]:
-                bounds.append(b)
-    ref = f"`{column}`"
-    # Spread the ranks over every slot, so few distinct values still use the
-    # high bits that dominate the interleaved key.
-    scale = (slots - 1) / max(1, len(bounds))
-    return F.expr(f"CASE WHEN {ref} IS NULL THEN 0 ELSE 1 + CAST(floor("
-                  f"({_rank_tree(ref, bounds, 0, len(bounds))}) * {scale!r}) AS INT) END")
+    values = (df.select(F.col(column).alias("v")).where("v IS NOT NULL")
+              .sample(withReplacement=False, fraction=min(1.0, sample_rows / max(n, 1)), seed=seed).collect())
+    values = sorted(r.v for r in values)
+    bounds: dict = {}
+    for bucket in range(2, 2 ** bits):
+        if values:
+            bounds[values[(bucket - 1) * len(values) // (2 ** bits - 1)]] = bucket
+    return F.expr(f"CASE WHEN `{column}` IS NULL THEN 0 ELSE {_rank_tree(f'`{column}`', list(bounds.items()), 0, len(bounds))} END")
 
 
 def interleave_bits(buckets: list[Column], bits: int = 8) -> Column:
@@ -123,90 +117,89 @@ def interleave_bits(buckets: list[Column], bits: int = 8) -> Column:
     return z
 
 
+def _files_by_cell(rows: dict[int, int], num_files: int) -> list[tuple[int, int, int]]:
+    """(cell, its first file, its files): every cell gets one, and the fullest ones get the rest."""
+    files = dict.fromkeys(sorted(rows), 1)
+    waiting = [(-n, cell) for cell, n in rows.items()]
+    heapq.heapify(waiting)
+    for _ in range(num_files - len(files)):
+        _, cell = waiting[0]
+        files[cell] += 1
+        heapq.heapreplace(waiting, (-rows[cell] / files[cell], cell))
+    out, first = [], 0
+    for cell, n in files.items():
+        out.append((cell, first, n))
+        first += n
+    return out
+
+
 def zorder_frame(df: DataFrame, columns: list[str], num_files: int, bits: int = 8,
                  total_rows: int | None = None) -> DataFrame:
-    """Rows range-partitioned into ``num_files`` parts along the Z-curve."""
-    names = [f"__b{i}" for i in range(len(columns))]
-    bucketed = df.withColumns({n: rank_bucket(df, c, bits=bits, total_rows=total_rows)
-                               for n, c in zip(names, columns)})
-    z = interleave_bits([F.col(n) for n in names], bits)
-    return (bucketed.withColumn("__z", z).drop(*names)
-            .repartitionByRange(num_files, "__z")
-            .sortWithinPartitions("__z", *columns)
-            .drop("__z"))
-
-
-def zorder(table: VersionedTable, columns: list[str], num_files: int | None = None,
+    """Rows in ``num_files`` partitions along the Z-curve.
+
+    The first bits of the Z-value make up to ``num_files`` cells, each a range of every column.  A
+    file never crosses a cell's border, and the rows of a cell that holds more than its share, such
+    as one account's, are spread over several files.
+    """
+    z = interleave_bits([rank_bucket(df, c, bits=bits, total_rows=total_rows) for c in columns], bits)
+    used = min(bits * len(columns), num_files.bit_length() - 1)
+    keyed = df.withColumn("__z", z).withColumn("__cell", F.shiftright("__z", bits * len(columns) - used))
+    rows = dict(keyed.groupBy("__cell").count().collect())  # at most ``num_files`` cells
+    if not rows:
+        return df
+    files = df.sparkSession.createDataFrame(_files_by_cell(rows, num_files), "__cell long, __first long, __files long")
+    file = F.col("__first") + F.pmod(F.xxhash64(*df.columns), F.col("__files"))
+    return (keyed.join(F.broadcast(files), "__cell").repartitionById(num_files, file.cast("int"))
+            .sortWithinPartitions("__z", *columns).select(df.columns))
+
+
+def zorder(table: Table, columns: list[str], num_files: int | None = None,
            target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> DataFrame:
     """Cluster the current version by ``columns`` and publish it (OPTIMIZE ZORDER BY).
 
     The file count defaults to the larger of the current count and
     ``ceil(bytes / target)``.  Returns the new version's rows.
     """
-    current = table.latest()
-    files = table.files()
-    if num_files is None:
-        size = sum(s for _, s in files)
-        num_files = max(1, len(files), math.ceil(size / target_file_bytes))
-    df = table.read_commit(current)
-    clustered = zorder_frame(df, columns, num_files, total_rows=current.num_rows)
-    table.write_snapshot(clustered, "OPTIMIZE",
-                         {"predicate": "[]", "zOrderBy": list(columns)})
+    now = table.latest()
+    num_files = num_files or max(1, now.num_files, math.ceil(now.size_in_bytes / target_file_bytes))
+    table.write(zorder_frame(table.read(), columns, num_files, total_rows=now.num_rows), "OPTIMIZE", {"zOrderBy": list(columns)})
     return table.read()
 
 
 # -------------------------------------------------------------------- vacuum
-def retained_snapshots(table: VersionedTable, cutoff: dt.datetime) -> set[str]:
-    """Snapshots used by a version that was current after ``cutoff``, or now."""
-    commits = table.commits()
-    keep = set()
-    for i, c in enumerate(commits):
-        ended = commits[i + 1].timestamp if i + 1 < len(commits) else None
-        if ended is None or ended > cutoff:
-            keep.add(c.snapshot)
-            keep.update(folder for folder, _, _ in c.deltas)
-    return keep
-
-
-def vacuum(table: VersionedTable, now: dt.datetime | None = None,
-           retention_hours: float = DEFAULT_RETENTION_HOURS, force: bool = False) -> DataFrame:
-    """Delete snapshot data no version needs within the retention window.
-
-    A snapshot survives if a version using it was current at any moment after
-    ``now - retention``, or is current now.  Retention under seven days needs
-    ``force``.  Only snapshot folders this store wrote under the table's
-    ``snapshots/`` folder are deleted; history records are all kept, and the
-    vacuum itself is recorded as a new version over the current data.
+def expired_folders(table: Table, cutoff: dt.datetime | None) -> list[str]:
+    """Data folders that no version current after ``cutoff`` needs; without a cutoff, only the current one counts."""
+    versions = table.versions()
+    ends = [v.timestamp for v in versions[1:]]
+    kept = {x for v, end in zip(versions, ends) if cutoff and end > cutoff for x in v.folders} | set(versions[-1].folders)
+    return sorted({x for v in versions for x in v.folders} - kept)
+
+
+def vacuum(table: Table, now: dt.datetime | None = None, retention_hours: float = DEFAULT_RETENTION_HOURS,
+           force: bool = False) -> DataFrame:
+    """Delete data that no version within the retention time needs.
+
+    Data survives if a version using it was current at any moment after ``now - retention``, or is
+    current now; with a retention of 0, only in the latter case, whatever the clocks say.  Under
+    seven days, ``force`` is needed.  The history keeps all its rows and gets one for the vacuum.
+
+    Only folders that this application wrote are deleted.  Expired ones from earlier runs are named
+    in the new history row (``left``), for the storage's own clean-up rules.
     Returns (version, readable) for every version that existed before.
     """
     if retention_hours < DEFAULT_RETENTION_HOURS and not force:
-        raise ValueError(
-            f"retention of {retention_hours} hours is under {DEFAULT_RETENTION_HOURS}; "
-            "pass force=True to vacuum with it")
-    now = now or table.wh.clock()
-    if now.tzinfo is None:
-        now = now.replace(tzinfo=UTC)
-    cutoff = now - dt.timedelta(hours=retention_hours)
-    commits = list(table.commits())
-    keep = retained_snapshots(table, cutoff)
-    known = {c.snapshot for c in commits} | {f for c in commits for f, _, _ in c.deltas}
-    fs, root = hadoop_fs(table.spark, table.snapshot_dir)
-    deleted = []
-    if fs.exists(root):
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if not SNAPSHOT_NAME.match(name) or name in keep:
-                continue
-            if name not in known:  # leftover of a failed write: age by change time
-                changed = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
-                if changed > cutoff:
-                    continue
-            fs.delete(status.getPath(), True)
-            deleted.append(name)
-    table.republish(commits[-1], "VACUUM",
-                    {"retentionHours": retention_hours, "deletedSnapshots": len(deleted)})
-    rows = [(c.version, table.commit_readable(c)) for c in commits]
-    return table.spark.createDataFrame(rows, "version bigint, readable boolean")
+        raise ValueError(f"retention of {retention_hours} hours is under {DEFAULT_RETENTION_HOURS}; "
+                         "pass force=True to vacuum with it")
+    cutoff = utc(now or table.wh.clock()) - dt.timedelta(hours=retention_hours) if retention_hours else None
+    before, left = table.versions(), []
+    for folder in expired_folders(table, cutoff):
+        fs, path = hadoop_fs(table.spark, f"{table.data_dir}/{folder}")
+        if f"{table.data_dir}/{folder}" in made_here:
+            fs.delete(path, True)
+        elif fs.exists(path):
+            left.append(folder)
+    table.record([table.changed(before[-1], "VACUUM", {"retentionHours": retention_hours, "left": left})])
+    return table.spark.createDataFrame([(v.version, table.readable(v)) for v in before], "version bigint, readable boolean")
 
 
 # -------------------------------------------------------------- comparisons
@@ -224,7 +217,7 @@ def multiset_diff(before: DataFrame, after: DataFrame) -> DataFrame:
             .where(F.col("__delta") != 0))
 
 
-def version_diff(table: VersionedTable, from_version: int, to_version: int) -> DataFrame:
+def version_diff(table: Table, from_version: int, to_version: int) -> DataFrame:
     """One row per occurrence added or removed between two versions."""
     diff = multiset_diff(table.read_version(from_version), table.read_version(to_version))
     cols = [c for c in diff.columns if c != "__delta"]
@@ -246,11 +239,11 @@ def _check_query(df: DataFrame) -> list:
         .collect(), key=lambda r: (r.Channel is None, r.Channel or ""))
 
 
-def verify_rewrite(table: VersionedTable, before: int, after: int,
+def verify_rewrite(table: Table, before: int, after: int,
                    query=_check_query) -> DataFrame:
     """Compare two versions: file counts, row multisets, and a query's time."""
-    cb, ca = table.commit_for(before), table.commit_for(after)
-    a, b = table.read_commit(cb), table.read_commit(ca)
+    cb, ca = table.version(before), table.version(after)
+    a, b = table.read_version(before), table.read_version(after)
     t0 = time.perf_counter()
     ans_before = query(a)
     t1 = time.perf_counter()
@@ -265,7 +258,7 @@ def verify_rewrite(table: VersionedTable, before: int, after: int,
         "query_ms_before bigint, query_ms_after bigint")
 
 
-def guarded_overwrite(table: VersionedTable, df: DataFrame, min_ratio: float,
+def guarded_overwrite(table: Table, df: DataFrame, min_ratio: float,
                       mode: str = "enforce", num_files: int | None = None) -> DataFrame:
     """Overwrite; restore the previous version if rows fall under ``min_ratio``."""
     previous = table.latest()

@@ -48,10 +48,10 @@ def load_gold_from_dir(spark: SparkSession, landing_dir: str, root: str, table:
     return load_gold(wh, spec, read_landing(spark, landing_dir, spec.landing))
 
 
-def load_gold_from_csv(spark: SparkSession, csv_path: str, root: str, table: str) -> DataFrame:
-    """Load one gold table from a headered landing CSV (every column text)."""
+def load_gold_from_csv(spark: SparkSession, csv_path: str, root: str, table: str, multiline: bool = False) -> DataFrame:
+    """Load one gold table from a headered landing CSV (every column text); see ``read_landing_csv``."""
     spec = GOLD_SPECS[table]
-    return load_gold(Warehouse(spark, root), spec, read_landing_csv(spark, csv_path))
+    return load_gold(Warehouse(spark, root), spec, read_landing_csv(spark, csv_path, multiline))
 
 
 def _fresh_load(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:

@@ -11,7 +11,7 @@ from aurum.operators.maintenance import vacuum
 from aurum.operators.versions import current_gold
 from aurum.plans.gold import load_gold_from_dir
 from aurum.session import run_dir
-from aurum.sources.warehouse import VersionedTable, Warehouse
+from aurum.sources.warehouse import Table, Warehouse
 
 PERSONAL = ("FullName", "DOB", "Email", "Phone")
 
@@ -26,17 +26,21 @@ def customers_past_retention(policies: DataFrame, cutoff: dt.date) -> DataFrame:
             .agg(F.min(ended).alias("all_ended")).where("all_ended").select("CustomerID"))
 
 
-def erase(table: VersionedTable, due: DataFrame) -> DataFrame:
+def erase(table: Table, due: DataFrame) -> DataFrame:
     """Null the ``PERSONAL`` columns of the customers in ``due``, in the table and its past.
 
     The result is published as a new version and the data of all older versions is
-    deleted, so no file holds an erased value.  Running it again changes no row.
+    deleted, so no file holds an erased value.  Only this application's own files can be deleted;
+    if there are others, an error names them once the new version is in place.  Running it again
+    changes no row.
     """
     rows = table.read().join(due.withColumn("due", F.lit(True)), "CustomerID", "left")
     table.overwrite(rows.withColumns({name: F.when(F.col("due").isNull(), F.col(name)) for name in PERSONAL}).drop("due"),
                     mode="enforce", operation="ERASE", parameters={"columns": ", ".join(PERSONAL)})
     vacuum(table, retention_hours=0, force=True)
-    return table.refresh().read()
+    if left := table.latest().parameters["left"]:
+        raise RuntimeError(f"older data was written by another application and must be deleted in {table.data_dir}: {left}")
+    return table.read()
 
 
 def customer_data_erasure(spark: SparkSession, landing_dir: str, cutoff: dt.date = dt.date(2023, 1, 1)) -> DataFrame:

@@ -26,11 +26,8 @@ def file_stats(wh: Warehouse, tables: tuple[str, ...] = GOLD_ORDER,
     rows = []
     for name in tables:
         table = wh.table(f"{schema}.{name}")
-        c = table.latest()
-        files = table.files()
-        size = sum(s for _, s in files)
-        rows.append((name, len(files), size, c.num_rows,
-                     size / len(files) if files else None))
+        v = table.latest()
+        rows.append((name, v.num_files, v.size_in_bytes, v.num_rows, v.size_in_bytes / v.num_files if v.num_files else None))
     return wh.spark.createDataFrame(
         rows, "table_name string, num_files bigint, size_in_bytes bigint, num_rows bigint, "
               "avg_file_bytes double")
@@ -72,7 +69,7 @@ def data_skipping_check(spark: SparkSession, landing_dir: str, num_files: int =
                .repartitionByRange(num_files, "LoadedAt")
                .sortWithinPartitions("LoadedAt")
                .drop("LoadedAt"))
-    before = table.write_snapshot(arrival, "WRITE", {"mode": "Overwrite"})
+    before = table.write(arrival)
     M.zorder(table, list(SKIPPING_COLUMNS), num_files=before.num_files)
     after = table.latest()
     return skipping_report(table, {"before": before.version, "after": after.version})

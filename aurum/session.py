@@ -12,6 +12,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+made_here: set[str] = set()  # data and scratch folders written by this application; only these may be deleted
+_scratch: set[str] = set()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, also set as Spark's checkpoint folder."""
@@ -35,9 +38,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
     fs, path = hadoop_fs(spark, folder)
     fs.mkdirs(path)
     fs.deleteOnExit(path)
+    _scratch.add(folder)
     return folder
 
 
+def is_scratch(path: str) -> bool:
+    """Whether ``path`` is a folder from ``run_dir``, or lies in one."""
+    return any(path == x or path.startswith(f"{x}/") for x in _scratch)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a fresh shared folder and read back, so it is computed once."""
     folder = run_dir(df.sparkSession, name)

@@ -25,15 +25,15 @@ def read_landing(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(landing_path(landing_dir, name))
 
 
-def read_landing_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_landing_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """A headered landing CSV with every column read as text.
 
     Comma separated, UTF-8, permissive; an empty field reads as NULL.  No
     schema is inferred, so identifiers keep their leading zeros, and padding
-    is kept for the cleaners to judge.  Quoted values may hold line breaks
-    (free-text descriptions, addresses); parsing them needs ``multiline``,
-    which reads each file in one task, so large extracts should arrive as
-    many files.  Pass ``multiline=False`` for splittable single-line files.
+    is kept for the cleaners to judge.  One line is one record, so a large file
+    is split over many tasks.  Where quoted values hold line breaks (free-text
+    descriptions, addresses), pass ``multiline=True``; each file is then read
+    in one task, so such extracts should arrive as many files.
     """
     return (spark.read
             .option("header", "true")

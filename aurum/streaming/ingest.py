@@ -34,7 +34,7 @@ from aurum.operators.versions import current_rows
 from aurum.plans.merges import transaction_table
 from aurum.session import hadoop_fs, run_dir
 from aurum.sources.landing import landing_path, read_landing
-from aurum.sources.warehouse import VersionedTable, Warehouse
+from aurum.sources.warehouse import Table, Warehouse
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, name: str,
@@ -51,12 +51,12 @@ def landing_stream(spark: SparkSession, landing_dir: str, name: str,
     return stream.option("pathGlobFilter", f"{name}.parquet").parquet(landing_dir)
 
 
-def _already_applied(table: VersionedTable, query_id: str, batch_id: int) -> bool:
-    params = table.refresh().latest().parameters
-    return params.get("streamQuery") == query_id and int(params.get("streamBatch", -1)) >= batch_id
+def _already_applied(table: Table, query_id: str, batch_id: int) -> bool:
+    changes = (v.parameters for v in table.refresh().versions())
+    return any(x.get("streamQuery") == query_id and x["streamBatch"] >= batch_id for x in changes)
 
 
-def merge_latest(table: VersionedTable, batch: DataFrame, key: str, order_by: str,
+def merge_latest(table: Table, batch: DataFrame, key: str, order_by: str,
                  parameters: dict) -> None:
     """Copy-on-write merge of one batch: the later ``order_by`` wins per key."""
     merged = batch
@@ -74,8 +74,8 @@ def run_to_end(writer, checkpoint: str) -> None:
 
 
 # --------------------------------------------------------------- ingest
-def stream_upsert(spark: SparkSession, landing_dir: str, table: VersionedTable,
-                  checkpoint: str, query_id: str = "transaction_ingest") -> VersionedTable:
+def stream_upsert(spark: SparkSession, landing_dir: str, table: Table,
+                  checkpoint: str, query_id: str = "transaction_ingest") -> Table:
     """Ingest raw_transaction into the gold table by key, restartable."""
     stream = landing_stream(spark, landing_dir, "raw_transaction")
     cleaned = with_loaded_at(TRANSACTION, stream)
@@ -128,8 +128,8 @@ def _claim_state_fn():
     return fold
 
 
-def claim_status_stream(spark: SparkSession, landing_dir: str, table: VersionedTable,
-                        checkpoint: str, query_id: str = "claim_status") -> VersionedTable:
+def claim_status_stream(spark: SparkSession, landing_dir: str, table: Table,
+                        checkpoint: str, query_id: str = "claim_status") -> Table:
     stream = landing_stream(spark, landing_dir, "raw_claim")
     spec = GOLD_SPECS["claim"]
     cleaned = with_loaded_at(spec, stream).select("ClaimID", "Status", "Amount", "LoadedAt")
@@ -223,9 +223,9 @@ def daily_totals_batch(batch: DataFrame, seen: DataFrame | None) -> tuple[DataFr
     return totals, first.select("TransactionID")
 
 
-def daily_totals_stream(spark: SparkSession, landing_dir: str, totals: VersionedTable,
+def daily_totals_stream(spark: SparkSession, landing_dir: str, totals: Table,
                         seen: str, checkpoint: str,
-                        query_id: str = "daily_totals") -> VersionedTable:
+                        query_id: str = "daily_totals") -> Table:
     """Add each micro-batch to ``totals``; the ids counted so far are kept in the folder ``seen``.
 
     Ids carry the batch that counted them.  A batch that stopped before its totals were

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from aurum.operators import maintenance as M
 from aurum.plans.merges import transaction_table
-from aurum.sources.warehouse import VersionedTable, Warehouse
+from aurum.sources.warehouse import Table, Warehouse
 from aurum.streaming import ingest
 
 
@@ -82,7 +82,7 @@ def test_daily_totals_survive_a_stop_between_writes(spark, scratch, sf001, monke
     for part in parts[2:]:
         part.write.mode("append").parquet(f"{landing}/raw_transaction.parquet")
     with monkeypatch.context() as stop:
-        stop.setattr(VersionedTable, "overwrite", lambda *a, **k: 1 / 0)  # ids are saved, totals are not
+        stop.setattr(Table, "overwrite", lambda *a, **k: 1 / 0)  # ids are saved, totals are not
         with pytest.raises(StreamingQueryException):
             _totals(spark, landing, root)
     assert M.same_rows(_totals(spark, landing, root).read(), _totals(spark, sf001, f"{root}/whole").read())

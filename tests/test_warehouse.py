@@ -99,7 +99,7 @@ def test_timeline_travel_restore_vacuum(spark, scratch):
     clock.set(dt.datetime(2025, 1, 6, tzinfo=UTC))
     table.restore(1)                                                           # v5
 
-    assert [c.operation for c in table.commits()] == [
+    assert [c.operation for c in table.versions()] == [
         "CREATE OR REPLACE TABLE", "WRITE", "WRITE", "OPTIMIZE", "OPTIMIZE", "RESTORE"]
     assert table.read_version(0).count() == 0
     assert table.read_version(0).schema["amount"].dataType.simpleString() == "decimal(18,2)"
@@ -129,7 +129,7 @@ def test_csv_landing_round_trip(spark, scratch, sf001):
     (spark.read.parquet(f"{sf001}/raw_customer.parquet").drop("LoadedAt")
      .write.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false").option("emptyValue", "").csv(csv))
-    from_csv = load_gold_from_csv(spark, csv, f"{scratch}/c1-{uuid.uuid4().hex[:8]}", "customer")
+    from_csv = load_gold_from_csv(spark, csv, f"{scratch}/c1-{uuid.uuid4().hex[:8]}", "customer", multiline=True)
     from_parquet = load_gold_from_dir(spark, sf001, f"{scratch}/c2-{uuid.uuid4().hex[:8]}",
                                       "customer")
     assert from_csv.schema == from_parquet.schema
@@ -163,3 +163,49 @@ def test_use_namespace_resolves_sql_names(spark, scratch):
     assert spark.sql("SELECT * FROM numbers").count() == 3
     spark.catalog.setCurrentDatabase(before)
     assert spark.table("side.numbers").count() == 3
+
+
+def test_large_csv_files_are_split(spark, scratch):
+    from aurum.sources.landing import read_landing_csv
+    path = f"{scratch}/large-{uuid.uuid4().hex[:8]}"
+    spark.range(200_000).selectExpr("id", "'0080' AS code").coalesce(1).write.option("header", "true").csv(path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "400k")
+    rows = read_landing_csv(spark, path)
+    assert rows.rdd.getNumPartitions() > 3
+    assert rows.where("code = '0080'").count() == 200_000
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_names_stay_with_their_warehouse(spark, scratch, sf001, sf01):
+    from aurum.plans.gold import gold_customer_load, load_gold_from_dir
+    from aurum.session import run_dir
+    spark.sql("DROP DATABASE IF EXISTS gold CASCADE")                          # of the other tests' warehouses
+    roots = [f"{scratch}/names-{uuid.uuid4().hex[:8]}" for _ in range(2)]
+    Warehouse(spark, run_dir(spark, "names")).table("gold.customer").write(spark.range(1))
+    rows = load_gold_from_dir(spark, sf001, roots[0], "customer").count()     # takes the name from the scratch table
+    assert spark.table("gold.customer").count() == rows
+    assert gold_customer_load(spark, sf01).count() > rows                      # a scratch job of the same name
+    other = Warehouse(spark, roots[1]).table("gold.customer")
+    other.write(spark.range(3))
+    assert spark.table("gold.customer").count() == rows
+    assert spark.table(other.sql_name).count() == 3 and other.sql_name != "`gold`.`customer`"
+    spark.sql("DROP DATABASE gold CASCADE")
+
+
+def test_clock_behind_does_not_save_old_data(spark, scratch):
+    clock = ManualClock(dt.datetime(2030, 1, 1, tzinfo=UTC))
+    table = _table(spark, scratch, clock)
+    table.write(spark.range(5))
+    table.write(spark.range(2))
+    clock.set(dt.datetime(2025, 1, 1, tzinfo=UTC))
+    assert dict(M.vacuum(table, retention_hours=0, force=True).collect()) == {0: False, 1: True}
+
+
+def test_vacuum_leaves_files_of_other_applications(spark, scratch, monkeypatch):
+    table = _table(spark, scratch)
+    table.write(spark.range(5))
+    table.write(spark.range(2))
+    monkeypatch.setattr(M, "made_here", set())
+    assert dict(M.vacuum(table, retention_hours=0, force=True).collect()) == {0: True, 1: True}
+    assert table.latest().parameters["left"] == table.version(0).folders
