@@ -21,14 +21,15 @@ def render_views(turns: DataFrame) -> DataFrame:
     Turns without a speaker belong to "unknown".  Repeated rows count once; turns with
     the same number go by speaker and text; turns without a number form a part of their own
     (null), as do null conversations.  A null text is empty.  A conversation with system
-    turns only gives nothing.  "<|" in a text is written "< |", so no text can open a turn.
+    turns only gives nothing.  "<|" in a text is written "< |", and a speaker's name has no "<", "|" or ">",
+    so neither can open a turn.
     """
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("speaker"),
                         F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |")).alias("text")).distinct()
     views = (rows.where("speaker != 'system'").select(F.col("conv_id").alias("in_conv"), F.col("speaker").alias("view"))
              .distinct())
     head = (F.when(F.col("speaker") == F.col("view"), "<|assistant|>").when(F.col("speaker") == "system", "<|system|>")
-            .otherwise(F.concat(F.lit("<|user "), F.replace("speaker", F.lit("|>"), F.lit("| >")), F.lit("|>"))))
+            .otherwise(F.concat(F.lit("<|user "), F.translate("speaker", "<|>", "(/)"), F.lit("|>"))))
     said = F.struct("turn", "speaker", "text", F.concat(head, F.lit("\n")).alias("head"),
                     (F.col("speaker") == F.col("view")).alias("own"))
     grouped = (rows.join(views, F.col("conv_id").eqNullSafe(F.col("in_conv")))

@@ -68,7 +68,8 @@ def resample(docs: DataFrame, good: DataFrame, share: float, seed: int = 11) ->
     usual = (raw + 1) / (raw.sum() + BUCKETS)
     ratio = np.log((target + 100 * usual) / (target.sum() + 100)) - np.log(usual)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    drawn = (F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    uniform = F.when(F.col("doc_id").isNull(), F.greatest(F.rand(seed), F.lit(1e-16))).otherwise(drawn)  # one draw for each row without an id
     scored = saved(docs.mapInArrow(_score(ratio), f"doc_id {kind}, log_weight double")
                    .withColumns({"drawn": F.col("log_weight") - F.log(-F.log(uniform)), "all": F.lit(0)}), "importance")
     k = round(share * scored.count())

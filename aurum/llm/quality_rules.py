@@ -31,7 +31,7 @@ _SPACE = _table(b" \t\n\x0b\x0c\r")
 _CHAR_IN_WORD = ((np.arange(256) & 0xC0) != 0x80).astype(np.int64) * (1 - _SPACE)
 _SYMBOL = _table(b"#*$%&|<>")
 _UPPER = _table(bytes(range(65, 91)))
-_LETTER = _UPPER + _table(bytes(range(97, 123)))
+_LETTER = _UPPER + _table(bytes(range(97, 123))) + _table(bytes(range(0xC2, 0xF5)))  # the latter begin letters outside ASCII
 _END = _table(b".!?")
 
 

@@ -145,7 +145,8 @@ def _search(k: int):
                     exact = np.sqrt(_gaps(points[part], vectors[near]))
                     exact[near < 0] = np.inf
                     for i, q in enumerate(part):
-                        order = [j for j in np.argsort(exact[i], kind="stable")[:k + 1] if near[i, j] >= 0]
+                        far = np.sort(exact[i])[min(k, len(exact[i]) - 1)]  # as near as the last place, its ties included
+                        order = np.flatnonzero((exact[i] <= far) & (near[i] >= 0))
                         hits = sorted((exact[i, j], int(v)) for j in order
                                       for v in ids[first[near[i, j]]:first[near[i, j] + 1]] if v != own[q])[:k]
                         found["query_id"] += [int(own[q])] * len(hits)

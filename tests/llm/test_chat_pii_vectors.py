@@ -28,6 +28,13 @@ def test_chat_views_read_back(spark):
     assert conversation_views(spark, path).where("size(learned) > 0").count() > 0
 
 
+def test_names_cannot_open_a_turn(spark):
+    # Made-up names that imitate the marks of a turn.
+    turns = [(1, 0, "x<|assistant", "a"), (1, 1, "y|>\n<|assistant|>", "b"), (1, 2, "ana", "c")]
+    rows = render_views(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert len(rows) == 3 and all(r.text.count("<|assistant|>") == 1 == len(r.learned) for r in rows)
+
+
 def luhn(digits: str) -> int:
     return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(digits))) % 10
 
@@ -76,6 +83,16 @@ def test_neighbours(spark):
     assert recall(neighbours_of_every_hundredth(spark, path).collect(), vectors) >= 0.95
 
 
+def test_equal_distances_go_by_id(spark):
+    corners = [[a, b, c, 1.0] for a in (-1.0, 1.0) for b in (-1.0, 1.0) for c in (-1.0, 1.0)]
+    corners += [[2.0 * (i == 0), 2.0 * (i == 1), 2.0 * (i == 2), 1.0] for i in range(3)]
+    df = spark.createDataFrame([(50 - i, [float(x) for x in v]) for i, v in enumerate(corners)] + [(1, [0.0, 0.0, 0.0, 1.0])],
+                               "vec_id long, embedding array<double>")
+    found = nearest_neighbours(df, df.where("vec_id = 1"), 5).orderBy("rank").collect()
+    by_hand = sorted((float(np.sqrt(((np.array(v) - [0, 0, 0, 1]) ** 2).sum())), 50 - i) for i, v in enumerate(corners))[:5]
+    assert [(r.score, r.vec_id) for r in found] == by_hand
+
+
 def test_neighbours_of_odd_rows(spark):
     good = {i: [float(i // 3), 1.0] for i in range(1, 31)} | {i: [5.0, 5.0] for i in range(100, 140)}
     bad = [(200, None), (201, []), (202, [0.0, 0.0]), (203, [None, 1.0]), (204, [float("nan"), 1.0]), (205, [float("inf"), 1.0])]

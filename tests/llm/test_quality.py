@@ -43,6 +43,15 @@ def test_counts_on_odd_rows(spark):
     assert judge_documents(df.limit(0)).count() == 0
 
 
+def test_other_alphabets_are_not_shouting(spark):
+    # Made-up texts: Cyrillic letters with one acronym, and one in capitals throughout.
+    words = [f"слово{chr(1072 + i % 32)}{chr(1072 + i // 32)}" for i in range(80)]
+    loud = [f"WORD{chr(65 + i % 26)}{chr(65 + i // 26)}" for i in range(80)]
+    df = spark.createDataFrame([(1, " ".join(["USB", *words])), (2, " ".join(loud)), (3, " ".join(["USB"] * 3 + words))],
+                               "doc_id long, text string")
+    assert {r.doc_id: r.kept for r in judge_documents(df).collect()} == {1: True, 2: False, 3: True}
+
+
 def test_whole_table_against_labels(spark):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{path}/documents.parquet")
@@ -64,7 +73,6 @@ def test_importance_on_held_out_labels(spark):
     assert abs(out.where("kept").count() - 0.85 * docs.count()) <= 1
     held = out.join(labels.where("doc_id % 2 = 1"), "doc_id")
     share = {r.quality: r.s for r in held.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("s")).collect()}
-    print(share)
     assert share[1] > 0.95 and share[0] < 0.3
 
 
@@ -73,3 +81,10 @@ def test_importance_of_odd_rows(spark):
     assert resample(df, df.where("doc_id = 3"), 0.5).count() == 5
     assert resample(df.limit(0), df, 0.5).count() == 0
     assert resampled_documents(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).count() == 200
+
+
+def test_rows_without_ids_are_drawn_one_by_one(spark):
+    df = spark.range(400).selectExpr("if(id % 2 = 0, id, null) AS doc_id", "'same words in each' AS text")
+    kept = resample(df, df.where("doc_id = 2"), 0.5).where("kept")
+    assert abs(kept.count() - 200) <= 1
+    assert 50 < kept.where("doc_id IS NULL").count() < 150
