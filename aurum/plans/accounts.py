@@ -60,23 +60,31 @@ def agent_commission_statement(spark: SparkSession, landing_dir: str,
     return totals.join(agents, "AgentID", "left").select("month", "AgentID", "AgentName", "net_premium", "commission")
 
 
-def claim_reserve_triangle(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Claim amounts by claim month and months until the decision, empty cells included.
+def _decided_claims(raw: DataFrame) -> DataFrame:
+    """Every decided claim with its month and the months until its decision.
 
     The first landing row that approves, rejects or declines a claim decides it, and
-    gives its values.  ``approved_to_date`` adds up the approved amounts of a claim month.
+    gives its values.
     """
-    raw = read_landing(spark, landing_dir, "raw_claim")
     said = F.lower(F.regexp_replace("Status", r"^\s+|\s+$", ""))
     decisions = with_loaded_at(CLAIM, raw.where(said.isin(*DECISIONS)))
     first = (decisions.groupBy("ClaimID")
-             .agg(F.min_by(F.struct("ClaimDate", "Amount", "Status", "LoadedAt"), "LoadedAt").alias("c")).select("c.*"))
-    cells = (first.where("ClaimDate is not null")
-             .select(_month("ClaimDate").alias("claim_month"), "Amount", "Status",
-                     (_month_number(C.utc_date("LoadedAt")) - _month_number(F.col("ClaimDate"))).alias("months_to_decision"))
-             .where("months_to_decision >= 0").groupBy("claim_month", "months_to_decision")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("Amount").try_cast(MONEY)).alias("a"),
-                  F.sum(F.when(F.col("Status") == "Approved", F.col("Amount").try_cast(MONEY))).alias("ok")))
+             .agg(F.min_by(F.struct("ClaimDate", "Amount", "Status", "LoadedAt"), "LoadedAt").alias("c")).select("ClaimID", "c.*"))
+    return (first.where("ClaimDate is not null")
+            .select("ClaimID", _month("ClaimDate").alias("claim_month"), F.col("Amount").try_cast(MONEY).alias("Amount"), "Status",
+                    (_month_number(C.utc_date("LoadedAt")) - _month_number(F.col("ClaimDate"))).alias("months_to_decision"))
+            .where("months_to_decision >= 0"))
+
+
+def claim_reserve_triangle(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Claim amounts by claim month and months until the decision, empty cells included.
+
+    ``approved_to_date`` adds up the approved amounts of a claim month.
+    """
+    raw = read_landing(spark, landing_dir, "raw_claim")
+    cells = (_decided_claims(raw).groupBy("claim_month", "months_to_decision")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("Amount").alias("a"),
+                  F.sum(F.when(F.col("Status") == "Approved", F.col("Amount"))).alias("ok")))
     newest = raw.agg(_month_number(C.utc_date(F.max("LoadedAt")))).first()[0]
     grid = (cells.select("claim_month").distinct().withColumn("months_to_decision", F.explode(
         F.sequence(F.lit(0), F.lit(newest).cast("int") - _month_number(F.col("claim_month"))))))

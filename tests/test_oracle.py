@@ -15,7 +15,9 @@ PAIRS = [
     ("aurum.plans.privacy", "aurum.plans.privacy_sql"),
     ("aurum.plans.quality", "aurum.plans.quality_sql"),
     ("aurum.plans.merges", "aurum.plans.merges_sql"),
+    ("aurum.plans.lifecycle", "aurum.plans.lifecycle_sql"),
     ("aurum.streaming.ingest", "aurum.streaming.ingest_sql"),
+    ("aurum.streaming.lapsed_claims", "aurum.streaming.lapsed_claims_sql"),
 ]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aurum.operators import maintenance as M
 from aurum.plans.merges import transaction_table
 from aurum.sources.warehouse import Table, Warehouse
-from aurum.streaming import ingest
+from aurum.streaming import ingest, lapsed_claims
 
 
 def test_ingest_restart_is_idempotent(spark, scratch, sf001):
@@ -86,3 +86,17 @@ def test_daily_totals_survive_a_stop_between_writes(spark, scratch, sf001, monke
         with pytest.raises(StreamingQueryException):
             _totals(spark, landing, root)
     assert M.same_rows(_totals(spark, landing, root).read(), _totals(spark, sf001, f"{root}/whole").read())
+
+
+def test_claims_after_a_lapse_whichever_stream_runs_ahead(spark, scratch, sf01):
+    root = f"{scratch}/lapsed-{uuid.uuid4().hex}"
+    landing = f"{root}/landing"
+    names = ("raw_policy", "raw_claim")
+    parts = {name: _extracts(spark, sf01, name) for name in names}
+    for policies, claims in ((slice(0, 1), slice(0, 4)), (slice(1, 5), slice(4, 4)), (slice(5, 5), slice(4, 5)), (slice(5, 5), slice(5, 5))):
+        for name, some in zip(names, (policies, claims)):
+            for part in parts[name][some]:
+                part.write.mode("append").parquet(f"{landing}/{name}.parquet")
+        alerts = lapsed_claims.lapsed_claims_stream(spark, landing, f"{root}/jobs", 300)
+    assert alerts.count() > 0
+    assert M.same_rows(alerts, lapsed_claims.claim_after_lapse_stream(spark, sf01, 300))
