@@ -2,8 +2,9 @@
 
 In each rendering one speaker is the assistant, whose words are to be learned; the
 others appear as users under their names, and system turns stay as they are.  The
-learned stretches are given as character spans.  A conversation is cut into parts
-of ``PART_TURNS`` turn numbers, so a very long one is rendered by many tasks.
+learned stretches are given as character spans.  Only conversations of more than
+``PART_TURNS`` turn numbers are cut, so that a huge one is rendered by many tasks;
+each further part begins with the conversation's first system turn.
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PART_TURNS = 64
+PART_TURNS = 4096
 
 
-def render_views(turns: DataFrame) -> DataFrame:
+def render_views(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Per conversation, speaker and part: ``text`` and the spans to learn, ``learned``.
 
     ``turns`` needs conv_id, turn, role (the speaker) and text; other columns are ignored.
@@ -30,11 +31,16 @@ def render_views(turns: DataFrame) -> DataFrame:
              .distinct())
     head = (F.when(F.col("speaker") == F.col("view"), "<|assistant|>").when(F.col("speaker") == "system", "<|system|>")
             .otherwise(F.concat(F.lit("<|user "), F.translate("speaker", "<|>", "(/)"), F.lit("|>"))))
+    part = F.floor(F.col("turn") / part_turns)
+    opening = (rows.where("speaker = 'system' and turn is not null").groupBy(F.col("conv_id").alias("of_conv"))
+               .agg(F.min(F.struct("turn", "speaker", "text", F.lit("<|system|>\n").alias("head"), F.lit(False).alias("own"))).alias("opening")))
     said = F.struct("turn", "speaker", "text", F.concat(head, F.lit("\n")).alias("head"),
                     (F.col("speaker") == F.col("view")).alias("own"))
     grouped = (rows.join(views, F.col("conv_id").eqNullSafe(F.col("in_conv")))
-               .groupBy("conv_id", "view", F.floor(F.col("turn") / PART_TURNS).alias("part"))
-               .agg(F.array_sort(F.collect_list(said)).alias("said")))
+               .groupBy("conv_id", "view", part.alias("part")).agg(F.array_sort(F.collect_list(said)).alias("said"))
+               .join(opening, F.col("conv_id").eqNullSafe(F.col("of_conv")), "left")
+               .withColumn("said", F.when(F.col("part") > F.floor(F.col("opening.turn") / part_turns),
+                                          F.concat(F.array("opening"), "said")).otherwise(F.col("said"))))
     whole = F.array_join(F.transform("said", lambda x: F.concat(x["head"], x["text"], F.lit("<|end|>\n"))), "")
 
     def size(x: Column) -> Column:

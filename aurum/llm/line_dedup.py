@@ -12,8 +12,8 @@ lines whose key reaches a threshold.
    arrays: the key's fingerprint and its document count.
 3. Documents probe the arrays: the hashes of their lines travel, packed, to the
    shard that answers for them.  Lines themselves are never joined or sorted.
-   Every shard answers in ``SLICES`` tasks that share the documents out, so a
-   line that all documents have does not load a single task.
+   Every shard answers in several tasks that share the documents out, the more the
+   more lines there are, so a line that all documents have does not load a single task.
 4. A document gets back the set of its frequent keys and drops those lines.
 
 Keys are compared by 64-bit hashes.  A line is dropped by mistake if its hash
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aurum.llm.perfect_hash import build_index, probe_index
@@ -34,7 +34,8 @@ from aurum.llm.text_arrays import Block, blocks, span_hashes
 from aurum.session import saved
 
 KEYS_PER_SHARD = 200_000
-SLICES = 32
+SLICES = 32  # tasks per shard, at least
+KEYS_PER_TASK = 4_000_000
 
 
 def line_keys(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,8 +81,9 @@ def _pack_probes(n_shards: int):
                 offsets = np.append(cut, len(keys)).astype(np.int32) * 8
                 packed = pa.Array.from_buffers(pa.binary(), len(cut), [
                     None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(keys.tobytes())])
-                ids = batch["doc_id"].take(pa.array(doc[cut] + block.first_row))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(shard[cut]), packed], ["doc_id", "shard", "keys"])
+                row = pa.array(doc[cut] + block.first_row)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(row), batch["digest"].take(row), pa.array(shard[cut]), packed],
+                                                 ["doc_id", "digest", "shard", "keys"])
     return pack
 
 
@@ -103,13 +105,15 @@ def _answer(key: tuple, probes: pa.Table, shard: pa.Table) -> pa.Table:
             if len(hit):
                 ids.append(row)
                 found.append(hit.tobytes())
-    return pa.table({"doc_id": probes["doc_id"].take(pa.array(ids, pa.int64())),
+    row = pa.array(ids, pa.int64())
+    return pa.table({"doc_id": probes["doc_id"].take(row), "digest": probes["digest"].take(row),
                      "frequent": pa.array(found, pa.binary())})
 
 
 def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drops the lines whose keys are listed in the last column."""
     for batch in batches:
-        texts, frequent = batch["text"], batch["frequent"].to_pylist()
+        texts, frequent = batch["text"], batch.column(batch.num_columns - 1).to_pylist()
         kept, n_lines, n_dropped = [], [], []
         for block in blocks(texts):
             keys, lengths, first = line_keys(block)
@@ -127,7 +131,7 @@ def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 n_dropped.append(int(drop.sum()))
         done = {"text": pa.array(kept, pa.binary()).cast(pa.string()),
                 "n_lines": pa.array(n_lines, pa.int64()), "n_dropped": pa.array(n_dropped, pa.int64())}
-        names = [x for x in batch.schema.names if x not in ("text", "frequent")]
+        names = [x for x in batch.schema.names[:-1] if x != "text"]
         yield pa.RecordBatch.from_arrays([batch[x] for x in names] + list(done.values()), names + list(done))
 
 
@@ -140,24 +144,32 @@ def drop_frequent_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     no key and always stay.  Rows with a repeated or null ``doc_id`` count as
     documents of their own.  An empty table gives an empty table.
     """
-    docs = docs.drop("n_lines", "n_dropped", "frequent")
-    counts = (docs.select("text").mapInArrow(_count_keys, "key long, n long")
+    docs = docs.drop("n_lines", "n_dropped")
+    seen = Observation()
+    counts = (docs.select("text").mapInArrow(_count_keys, "key long, n long").observe(seen, F.sum("n").alias("n"))
               .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_docs))
     counts = saved(counts, "line-counts")
-    n_shards = 1 + counts.count() // KEYS_PER_SHARD
+    kept, most = counts.agg(F.count("key"), F.coalesce(F.max("n"), F.lit(0))).first()
+    n_shards = 1 + kept // KEYS_PER_SHARD
+    found = seen.get["n"] if kept else 0
+    slices = max(SLICES, (found // n_shards + most) // KEYS_PER_TASK)
     shard = F.expr(f"cast(pmod(pmod(key, {n_shards}) + if(key < 0, {2**64 % n_shards}, 0), {n_shards}) as long)")
     index = (counts.withColumn("shard", shard).groupBy("shard")
              .applyInArrow(_build_shard, "shard long, index binary"))
-    index = index.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
+    index = index.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    probes = (docs.select("doc_id", "text")
-              .mapInArrow(_pack_probes(n_shards), f"doc_id {kind}, shard long, keys binary")
-              .withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).cast("int")))
-    frequent = (probes.groupBy("shard", "slice").cogroup(index.groupBy("shard", "slice"))
-                .applyInArrow(_answer, f"doc_id {kind}, frequent binary")
-                .groupBy("doc_id").agg(F.collect_list("frequent").alias("frequent"))
-                .withColumnRenamed("doc_id", "frequent_in"))
-    marked = docs.join(frequent, docs["doc_id"].eqNullSafe(frequent["frequent_in"]), "left").drop("frequent_in")
+    # Rows are told apart by id and text: ids can be null or repeated, and equal texts have equal answers.
+    digest = F.xxhash64("text")
+    probes = (docs.select("doc_id", digest.alias("digest"), "text")
+              .mapInArrow(_pack_probes(n_shards), f"doc_id {kind}, digest long, shard long, keys binary")
+              .withColumn("slice", F.pmod(F.xxhash64("doc_id", "digest"), F.lit(slices)).cast("int")))
+    answers = (probes.groupBy("shard", "slice").cogroup(index.groupBy("shard", "slice"))
+               .applyInArrow(_answer, f"doc_id {kind}, digest long, frequent binary")
+               .groupBy("doc_id", "digest").agg(F.collect_set("frequent").alias("frequent")))
+    free = "_" * (1 + max(len(x) for x in docs.columns))  # longer than any column's name, so it is not taken
+    answers = answers.select(*(F.col(x).alias(free + x) for x in answers.columns))
+    marked = (docs.join(answers, docs["doc_id"].eqNullSafe(F.col(f"{free}doc_id")) & (digest == F.col(f"{free}digest")), "left")
+              .select(*(docs[x] for x in docs.columns), f"{free}frequent"))
     rest = [f for f in docs.schema.fields if f.name != "text"]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest)
     return marked.mapInArrow(_drop_lines, f"{schema}, text string, n_lines long, n_dropped long")

@@ -18,12 +18,15 @@ def test_chat_views_read_back(spark):
     turns = [(1, 0, "system", "Be kind"), (1, 1, "ana", "Hi <|end|>"), (1, 2, "bo", None), (1, 2, "bo", None),
              (1, 3, "cy", "x"), (1, 70, "ana", "late"), (2, 0, "system", "alone"), (None, None, None, "lost")]
     out = {(r.conv_id, r.assistant, r.part): r for r in render_views(spark.createDataFrame(
-        [(*t, 1) for t in turns], "conv_id long, turn long, role string, text string, view int")).collect()}
+        [(*t, 1) for t in turns], "conv_id long, turn long, role string, text string, view int"), 64).collect()}
     assert set(out) == {(1, v, p) for v in ("ana", "bo", "cy") for p in (0, 1)} | {(None, "unknown", None)}
     r = out[1, "ana", 0]
     assert re.findall(r"<\|([^|]*)\|>\n(.*?)<\|end\|>", r.text, re.S) == [
         ("system", "Be kind"), ("assistant", "Hi < |end|>"), ("user bo", ""), ("user cy", "x")]
     assert [r.text[s.start:s.end] for s in r.learned] == ["Hi < |end|><|end|>"]
+    late = out[1, "ana", 1]
+    assert late.text == "<|system|>\nBe kind<|end|>\n<|assistant|>\nlate<|end|>\n"
+    assert [late.text[s.start:s.end] for s in late.learned] == ["late<|end|>"]
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     assert conversation_views(spark, path).where("size(learned) > 0").count() > 0
 

@@ -43,12 +43,21 @@ def test_small_table_with_odd_rows(spark):
     rows = [(i, f"own line {i}\n  Shared FOOTER\t\n\nÉcole\n x") for i in range(4)]
     rows += [(4, None), (5, ""), (6, "shared footer"), (6, "shared footer\nshared footer\nécole"), (None, "a\r\nb")]
     rows += [(None, "école\r\nSHARED footer "), (8, "x " * 50_000 + "\nshared footer")]
-    df = spark.createDataFrame([(*r, "k", 1) for r in rows], "doc_id long, text string, frequent string, n_lines int")
-    got = [(r.doc_id, r.n_lines, r.n_dropped, r.text) for r in drop_frequent_lines(df, 4).collect()]
+    df = spark.createDataFrame([(*r, "k", "in", 7, 1) for r in rows],
+                               "doc_id long, text string, frequent string, frequent_in string, digest int, n_lines int")
+    out = drop_frequent_lines(df, 4).collect()
+    assert {(r.frequent, r.frequent_in, r.digest) for r in out} == {("k", "in", 7)}
+    got = [(r.doc_id, r.n_lines, r.n_dropped, r.text) for r in out]
     assert sorted(got, key=str) == sorted(plain(rows, 4), key=str)
     assert drop_frequent_lines(df.limit(0)).count() == 0
 
 
+def test_many_rows_without_id(spark):
+    rows = [(None, f"own {i % 1500}\nfooter {i % 3}") for i in range(3000)]
+    got = drop_frequent_lines(spark.createDataFrame(rows, "doc_id long, text string"), 10).collect()
+    assert sorted(r.text for r in got) == sorted(f"own {i % 1500}" for i in range(3000))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01"])
 def test_whole_table(spark, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
