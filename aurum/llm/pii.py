@@ -1,25 +1,32 @@
 """Replace personal data by pseudonyms of the same format.
 
-Card numbers, phone numbers, IPv4 addresses and dates are permuted by
+Card and bank account numbers, phone numbers, IPv4 addresses and dates are permuted by
 a Feistel network under a secret key: the same value gives the same pseudonym in
 every document, different values give different ones, and the format stays, down
-to a card number's check digit.  E-mail addresses get a keyed name.  Only what is
+to the check digits.  E-mail addresses get a keyed name.  Only what is
 valid in its format is touched: a long number that fails the check digit, such as
 an order number, and an impossible date stay as they are.  The work is done by DataFrame functions alone.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 4
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 ADDRESS = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?![0-9]|\.[0-9])"
-PHONE = r"(?<![0-9])\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?[ -]?[0-9]{3,4}[ -]?[0-9]{3,4}(?![0-9])"
-NUMBER = r"(?<![0-9])(?:[2-6][0-9]{3}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{4}|[2-6][0-9]{12,18})(?![0-9])"
-DATE = r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9])"
-ANY = "|".join([EMAIL, ADDRESS, PHONE, NUMBER, DATE])
+PHONE = "(?:" + "|".join([
+    r"(?<![0-9])\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}",  # +1 (415) 555-2671
+    r"(?<![0-9])\+[0-9]{2,3}[ .-][0-9]{1,3}(?:[ .-][0-9]{2}){3,4}",  # +33 1 23 45 67 89
+    r"(?<![0-9+])\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}",  # (415) 555-2671
+    r"(?<![0-9.+-])[2-9][0-9]{2}(?:-[0-9]{3}-|\.[0-9]{3}\.)[0-9]{4}"]) + r")(?![0-9]|[.-][0-9])"  # 415-555-2671
+ACCOUNT = r"(?<![\p{L}0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z]{4})?(?: ?[0-9]{4}){2,6}(?: ?[0-9]{1,3})?(?![\p{L}0-9])"
+NUMBER = r"(?<![0-9])(?:3[47][0-9]{2}[ -][0-9]{6}[ -][0-9]{5}|[2-6][0-9]{3}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{4}|[2-6][0-9]{12,18})(?![0-9])"
+DATE = r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|(?<![.])[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9]|\.[0-9])"
+ANY = "|".join([EMAIL, ADDRESS, PHONE, ACCOUNT, NUMBER, DATE])
 
 
 def _keyed(key: str, *parts: Column) -> Column:
@@ -45,7 +52,7 @@ def _with(value: Column, use) -> Column:
 
 
 def permuted_digits(digits: Column, key: str) -> Column:
-    """A string of 2 to 20 digits, permuted among all strings of its length."""
+    """A string of 2 to 30 digits, permuted among all strings of its length."""
     half = F.floor(F.length(digits) / 2).cast("int")
     rest = F.length(digits) - half
     tens = lambda n: F.pow(F.lit(10.0), n).cast("long")
@@ -80,7 +87,7 @@ def _number(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ (-])", 0)
+    country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
     rest = F.substring(value, F.length(country) + 1, F.length(value))
     return F.concat(country, _with(permuted_digits(F.regexp_replace(rest, "[^0-9]", ""), key), lambda d: _same_format(rest, d)))
 
@@ -92,10 +99,30 @@ def _address(value: Column, key: str) -> Column:
         F.floor(p["l"] / 256), p["l"] % 256, F.floor(p["r"] / 256), p["r"] % 256))))
 
 
+def _remainder(account: Column) -> Column:
+    """A bank account number (country, check digits, account) modulo 97, which is 1 if the check digits fit."""
+    plain = F.replace(account, F.lit(" "), F.lit(""))
+    moved = F.concat(F.substring(plain, F.lit(5), F.length(plain)), F.left(plain, F.lit(4)))
+
+    def add(total: Column, x: Column) -> Column:
+        return F.when(x.between("0", "9"), (total * 10 + x.try_cast("int")) % 97).otherwise((total * 100 + F.ascii(x) - 55) % 97)
+    return F.aggregate(F.split(moved, ""), F.lit(0), add)
+
+
+def _account(value: Column, key: str) -> Column:
+    """Another account in the same country and bank code letters, with check digits that fit."""
+    country, rest = F.left(value, F.lit(2)), F.substring(value, F.lit(5), F.length(value))
+    new = _with(permuted_digits(F.regexp_replace(rest, "[^0-9]", ""), key), lambda d: _same_format(rest, d))
+    return _with(new, lambda x: F.concat(
+        country, F.lpad((98 - _remainder(F.concat(country, F.lit("00"), x))).cast("string"), 2, "0"), x))
+
+
+NOTATIONS = ("yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy", "dd.MM.yyyy")
+
+
 def _day(value: Column) -> Column:
-    """The day that a text names, null if there is none."""
-    return F.when(value.contains("/"), F.try_to_timestamp(value, F.lit("dd/MM/yyyy"))).otherwise(
-        F.try_to_timestamp(value, F.lit("yyyy-MM-dd"))).cast("date")
+    """The day that a text names, null if there is none; days come before months unless that is impossible."""
+    return F.coalesce(*(F.try_to_timestamp(value, F.lit(x)) for x in NOTATIONS)).cast("date")
 
 
 def _date(value: Column, key: str) -> Column:
@@ -104,7 +131,8 @@ def _date(value: Column, key: str) -> Column:
     within = F.pmod(n, F.lit(36525))
     pair = permuted(F.floor(within / 487), within % 487, F.lit(75), F.lit(487), key)
     new = _with(pair, lambda p: F.date_add(F.lit("1900-01-01").cast("date"), (n - within + p["l"] * 487 + p["r"]).cast("int")))
-    return F.when(value.contains("/"), F.date_format(new, "dd/MM/yyyy")).otherwise(F.date_format(new, "yyyy-MM-dd"))
+    return _with(new, lambda d: F.coalesce(*(
+        F.when(F.try_to_timestamp(value, F.lit(x)).isNotNull(), F.date_format(d, x)) for x in NOTATIONS)))
 
 
 def is_valid(value: Column) -> Column:
@@ -112,6 +140,7 @@ def is_valid(value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     checked = (_checksum(F.left(digits, F.length(digits) - 1)) + F.right(digits, F.lit(1)).cast("int")) % 10 == 0
     return (F.when(value.rlike(f"^(?:{NUMBER})$"), checked)
+            .when(value.rlike("^[A-Z]{2}[0-9]{2}[A-Z0-9 ]+$"), _remainder(value) == 1)
             .when(value.rlike(f"^(?:{DATE})$"), _day(value).isNotNull()).otherwise(True))
 
 
@@ -120,7 +149,8 @@ def pseudonym(value: Column, key: str) -> Column:
     return (F.when(~is_valid(value), value)
             .when(value.contains("@"), F.concat(F.lit("user"), _keyed(key, F.lower(value)).cast("string"), F.lit("@example.com")))
             .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key))
-            .when(value.startswith("+"), _phone(value, key))
+            .when(value.rlike(f"^(?:{PHONE})$"), _phone(value, key))
+            .when(value.rlike("^[A-Z]"), _account(value, key))
             .when(value.rlike(f"^(?:{DATE})$"), _date(value, key)).otherwise(_number(value, key)))
 
 
@@ -141,6 +171,10 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
         "n_replaced": F.when(some, F.size(F.filter(found, is_valid))).otherwise(0)})
 
 
-def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "change this key") -> DataFrame:
-    """All ``documents`` with pseudonyms for personal data."""
-    return pseudonymise(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), key)
+def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """All ``documents`` with pseudonyms for personal data.
+
+    Without a ``key`` a random one is drawn: equal values stay linked in this result, but not with other runs.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return pseudonymise(docs, key or secrets.token_hex(32))

@@ -62,6 +62,24 @@ def test_pseudonyms(spark):
     assert all_.distinct().count() == 1000 and all_.where("length(p) = 3").count() == 1000
 
 
+def test_more_formats_and_their_look_alikes(spark):
+    # Made-up personal data, and numbers that only look like it.
+    real = ["(415) 555-2671", "415-555-2671", "+33 1 23 45 67 89", "+34 612 34 56 78", "+44.207.946.0958", "12/25/1980", "25.12.1980",
+            "3782 822463 10005", "DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819"]
+    unlike = ["(41) 555-2671", "415-555-26711", "1.25.12.1980", "13/25/1980", "35.12.1980", "3782 822463 10006",
+              "DE88 3704 0044 0532 0130 00", "GB29NWBK60161331926818", "v2.10.2024"]
+    df = spark.createDataFrame([(i, f"see {x}, please") for i, x in enumerate(real + unlike)], "doc_id long, text string")
+    got = {r.doc_id: (r.text[4:-8], r.n_replaced) for r in pseudonymise(df, "test key").collect()}
+    for i, x in enumerate(real):
+        new, n = got[i]
+        assert n == 1 and new != x and re.sub("[0-9]", "0", new) == re.sub("[0-9]", "0", x), (x, new)
+    assert luhn(got[7][0].replace(" ", "")) == 0
+    for i in (8, 9):
+        new = got[i][0].replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in new[4:] + new[:4])) % 97 == 1
+    assert [got[len(real) + i] for i in range(len(unlike))] == [(x, 0) for x in unlike]
+
+
 def recall(rows: list, vectors: dict, k: int = 10) -> float:
     ids = np.array(sorted(vectors))
     table = np.array([vectors[i] for i in ids])
