@@ -42,13 +42,14 @@ FEATURES = ("length", "changes", "digits", "in_dictionary", "path_marks", "named
 
 def candidates(text: str) -> list[tuple[int, int]]:
     """Where possible secrets stand; where patterns overlap, the earlier pattern counts."""
-    spans: dict[int, int] = {}
+    spans, taken = [], bytearray(len(text))
     for pattern in CANDIDATES:
         for m in pattern.finditer(text):
             start, end = m.span(m.lastindex)
-            if not any(a < end and start < b for a, b in spans.items()) if len(spans) < 50 else start not in spans:
-                spans[start] = end
-    return sorted(spans.items())
+            if taken.find(1, start, end) < 0:
+                taken[start:end] = b"\1" * (end - start)
+                spans.append((start, end))
+    return sorted(spans)
 
 
 def around(text: str, start: int, end: int) -> tuple[list[str], list[str]]:

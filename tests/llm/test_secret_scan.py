@@ -24,6 +24,12 @@ def test_candidates():
     assert candidates("Nothing but ordinary words, 12 of them.") == []
 
 
+def test_no_overlaps_however_many_candidates():
+    line = 'password = "two abcd1234 words"\n'  # made up, no real credential
+    (start, end), = candidates(line)
+    assert candidates(line * 120) == [(start + i * len(line), end + i * len(line)) for i in range(120)]
+
+
 def test_majority_of_verdicts(spark):
     notes = spark.createDataFrame([(1, "é abc def"), (2, None), (3, "x")], "doc_id long, text string")
     verdicts = [(1, 2, 5, " Secret"), (1, 2, 5, "secret"), (1, 2, 5, "false alarm"), (1, 6, 9, "secret"), (1, 6, 9, "FALSE ALARM\n"),
