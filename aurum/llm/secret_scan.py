@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from aurum.llm.labelled_findings import labelled_findings
 from aurum.llm.source_audit import term_stripes
-from aurum.session import saved
+from aurum.session import saved, saved_model
 
 TRAINING_ROWS = 20_000
 DICTIONARY_WORDS = 50_000
@@ -147,7 +147,8 @@ def scan_secrets(docs: DataFrame, notes: DataFrame, findings: DataFrame, seed: i
     training = docs.sparkSession.createDataFrame(rows, ", ".join(f"{x} double" for x in (*FEATURES, "label")))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     forest = RandomForestClassifier(numTrees=40, maxDepth=8, featureSubsetStrategy="0.7", seed=seed, labelCol="label")
-    judged = forest.fit(vectors.transform(training)).transform(vectors.transform(saved(found, "findings")))
+    model = saved_model(docs.sparkSession, forest.fit(vectors.transform(training)))
+    judged = model.transform(vectors.transform(saved(found, "findings")))
     probability = vector_to_array("probability")[1]
     return judged.select("doc_id", "start", "end", probability.alias("probability"), (probability > 0.5).alias("secret"))
 

@@ -33,7 +33,7 @@ from aurum.functions import cleaners as C
 from aurum.functions.gold_rules import CLAIM, clean
 from aurum.operators.versions import current_gold, current_rows
 from aurum.plans.reports import _age_years
-from aurum.session import shared_dir
+from aurum.session import saved_model, shared_dir
 from aurum.sources.landing import read_landing
 
 SEED = 42
@@ -106,7 +106,7 @@ def claim_approval_model(spark: SparkSession, landing_dir: str) -> DataFrame:
         ["premium", "age", "days_into_policy", "incidents", "severity", "log_amount"])
         + [LogisticRegression(maxIter=50, regParam=0.01, labelCol="label")])
     train, test = decided.randomSplit([0.8, 0.2], seed=SEED)
-    model = pipeline.fit(train)
+    model = saved_model(spark, pipeline.fit(train))
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
     pending = model.transform(feats.where(~is_decided))
     p = vector_to_array("probability")[1]
@@ -183,7 +183,7 @@ def renewal_propensity_model(spark: SparkSession, landing_dir: str,
         ["Category"], ["premium", "payments", "paid", "claims", "age", "term_days"])
         + [LogisticRegression(maxIter=50, regParam=0.01, labelCol="label")])
     train, test = history.randomSplit([0.8, 0.2], seed=SEED)
-    model = pipeline.fit(train)
+    model = saved_model(spark, pipeline.fit(train))
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
     due = feats.where((F.col("Status") == "Active")
                       & F.col("EndDate").between(F.lit(as_of),
@@ -211,7 +211,7 @@ def incident_type_classifier(spark: SparkSession, landing_dir: str) -> DataFrame
         IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.01, family="multinomial")])
     train, test = indexer.transform(labelled).randomSplit([0.8, 0.2], seed=SEED)
-    model = pipeline.fit(train)
+    model = saved_model(spark, pipeline.fit(train))
     accuracy = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(
         model.transform(test))
     majority = test.agg(F.avg((F.col("label") == 0).cast("double"))).first()[0]  # 0 is the commonest

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from aurum.models import insurance
@@ -43,6 +44,7 @@ def test_severity_adds_up_and_covers_claims_without_amount(spark, landing):
 
 
 def test_renewal_scores_are_probabilities(spark, landing):
+    spark.range(3).observe(Observation(), F.count("*")).collect()  # a session that observes can't be sent to tasks
     scored = insurance.renewal_propensity_model(spark, landing).cache()
     assert scored.count() > 0 and scored.where("renewal_probability not between 0 and 1").count() == 0
 
