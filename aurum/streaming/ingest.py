@@ -8,7 +8,7 @@ micro-batches, in arrival order).  Results go to versioned gold tables:
   table version it creates, so a batch replayed after a restart is skipped:
   the sink is idempotent and the checkpoint gives exactly-once results.
 * ``claim_status_stream``: per-claim state (latest status, amount, time and
-  number of distinct versions) kept by ``applyInPandasWithState``; the
+  number of distinct versions) kept by ``keyed_state``; the
   updated states of each batch are merged into the gold table.
 * ``lapse_alerts_stream``: per-policy state of the last status; an alert row
   is appended (file sink, exactly-once) when a policy moves from Active to an
@@ -21,12 +21,10 @@ micro-batches, in arrival order).  Results go to versioned gold tables:
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from aurum.functions import cleaners as C
 from aurum.functions.gold_rules import GOLD_SPECS, TRANSACTION, with_loaded_at
@@ -35,6 +33,7 @@ from aurum.plans.merges import transaction_table
 from aurum.session import hadoop_fs, run_dir
 from aurum.sources.landing import landing_path, read_landing
 from aurum.sources.warehouse import Table, Warehouse
+from aurum.streaming.keyed_state import follow_versions
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, name: str,
@@ -98,32 +97,22 @@ def transaction_stream_ingest(spark: SparkSession, landing_dir: str) -> DataFram
 
 
 # ---------------------------------------------------------- claim status
-CLAIM_STATE = "last_loaded_at timestamp, Status string, Amount double, versions long"
 CLAIM_OUT = ("ClaimID string, Status string, Amount double, last_loaded_at timestamp, "
              "versions long")
 
 
-def _claim_state_fn():
-    """The per-claim state function, built here so it ships to workers by value."""
-
-    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-             ) -> Iterator[pd.DataFrame]:
-        """Fold a claim's new rows, in LoadedAt order, into its latest state."""
-        if state.exists:
-            last, status, amount, versions = state.get
-        else:
-            last, status, amount, versions = None, None, None, 0
-        rows = pd.concat(list(batches)).sort_values("LoadedAt", kind="stable")
-        for r in rows.itertuples(index=False):
-            ts = r.LoadedAt
-            if last is not None and ts <= last:
-                continue  # a copy of a version already counted
-            last, status = ts, r.Status
-            amount = None if pd.isna(r.Amount) else float(r.Amount)
-            versions += 1
-        state.update((last, status, amount, versions))
-        yield pd.DataFrame({"ClaimID": [key[0]], "Status": [status], "Amount": [amount],
-                            "last_loaded_at": [last], "versions": [versions]})
+def _claim_step():
+    """The step from a claim's state to its next, built here so it ships to workers by value."""
+
+    def fold(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+        """Each claim's latest version, and how many there have been."""
+        seen = rows["is_new"].astype("int64")
+        if "versions" in rows:
+            seen = seen.where(rows["is_new"], rows["versions"]).astype("int64")
+        last = rows.assign(versions=seen.groupby(rows["code"]).cumsum()).drop_duplicates("code", keep="last")
+        changed = last[last["is_new"]].rename(columns={"LoadedAt": "last_loaded_at"})
+        return (last[["ClaimID", "Status", "Amount", "LoadedAt", "versions"]],
+                changed[["ClaimID", "Status", "Amount", "last_loaded_at", "versions"]])
 
     return fold
 
@@ -133,8 +122,7 @@ def claim_status_stream(spark: SparkSession, landing_dir: str, table: Table,
     stream = landing_stream(spark, landing_dir, "raw_claim")
     spec = GOLD_SPECS["claim"]
     cleaned = with_loaded_at(spec, stream).select("ClaimID", "Status", "Amount", "LoadedAt")
-    states = cleaned.groupBy("ClaimID").applyInPandasWithState(
-        _claim_state_fn(), CLAIM_OUT, CLAIM_STATE, "update", "NoTimeout")
+    states = follow_versions(cleaned, "ClaimID", _claim_step(), CLAIM_OUT, "update")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if _already_applied(table, query_id, batch_id):
@@ -157,29 +145,19 @@ def claim_status_stream_upsert(spark: SparkSession, landing_dir: str) -> DataFra
 
 
 # --------------------------------------------------------- lapse alerts
-POLICY_STATE = "last_loaded_at timestamp, Status string"
 ALERT_OUT = "PolicyNo string, lapsed_at timestamp, previous_loaded_at timestamp"
 
 
-def _lapse_fn():
-    """The per-policy alert function, built here so it ships to workers by value."""
-
-    def lapse(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-               ) -> Iterator[pd.DataFrame]:
-        """Emit an alert for each Active -> inactive step of one policy's versions."""
-        last, status = state.get if state.exists else (None, None)
-        rows = pd.concat(list(batches)).sort_values("LoadedAt", kind="stable")
-        lapsed, previous = [], []
-        for r in rows.itertuples(index=False):
-            if last is not None and r.LoadedAt <= last:
-                continue
-            if status == "Active" and r.Status == "Inactive":
-                lapsed.append(r.LoadedAt)
-                previous.append(last)
-            last, status = r.LoadedAt, r.Status
-        state.update((last, status))
-        yield pd.DataFrame({"PolicyNo": [key[0]] * len(lapsed), "lapsed_at": lapsed,
-                            "previous_loaded_at": previous})
+def _lapse_step():
+    """The step from a policy's state to its next, built here so it ships to workers by value."""
+
+    def lapse(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+        """Each policy's last status, and an alert for each Active -> inactive step of its versions."""
+        before = rows.shift()
+        lapsed = (rows["code"] == before["code"]) & (before["Status"] == "Active") & (rows["Status"] == "Inactive")
+        alerts = pd.DataFrame({"PolicyNo": rows["PolicyNo"], "lapsed_at": rows["LoadedAt"],
+                               "previous_loaded_at": before["LoadedAt"]})[lapsed]
+        return rows.drop_duplicates("code", keep="last")[["PolicyNo", "LoadedAt", "Status"]], alerts
 
     return lapse
 
@@ -188,8 +166,7 @@ def lapse_alerts_stream(spark: SparkSession, landing_dir: str, alerts_path: str,
                         checkpoint: str) -> DataFrame:
     stream = landing_stream(spark, landing_dir, "raw_policy")
     statuses = stream.select("PolicyNo", C.policy_status("Status").alias("Status"), "LoadedAt")
-    alerts = statuses.groupBy("PolicyNo").applyInPandasWithState(
-        _lapse_fn(), ALERT_OUT, POLICY_STATE, "append", "NoTimeout")
+    alerts = follow_versions(statuses, "PolicyNo", _lapse_step(), ALERT_OUT, "append")
     run_to_end(alerts.writeStream.outputMode("append").format("parquet")
                .option("path", alerts_path), checkpoint)
     return spark.read.schema(ALERT_OUT).parquet(alerts_path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from aurum.operators import maintenance as M
 from aurum.plans.merges import transaction_table
 from aurum.sources.warehouse import Table, Warehouse
-from aurum.streaming import ingest, lapsed_claims
+from aurum.streaming import ingest, keyed_state, lapsed_claims
 
 
 def test_ingest_restart_is_idempotent(spark, scratch, sf001):
@@ -100,3 +101,21 @@ def test_claims_after_a_lapse_whichever_stream_runs_ahead(spark, scratch, sf01):
         alerts = lapsed_claims.lapsed_claims_stream(spark, landing, f"{root}/jobs", 300)
     assert alerts.count() > 0
     assert M.same_rows(alerts, lapsed_claims.claim_after_lapse_stream(spark, sf01, 300))
+
+
+def _arrivals(spark, rows, schema, path):
+    """Append one extract, made up for the test, to a landing table."""
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+
+
+def test_lapses_of_many_policies_need_few_state_rows(spark, scratch):
+    root, at = f"{scratch}/many-{uuid.uuid4().hex}", [dt.datetime(2025, 1, day) for day in range(1, 6)]
+    keys, schema = [f"P{i}" for i in range(3000)], "PolicyNo string, Status string, LoadedAt timestamp"
+    for extract in ([(k, "Active", at[1]) for k in keys],
+                    # a late row, a copy, a lapse, a return and a second lapse
+                    [(k, s, at[n]) for k in keys[:100] for s, n in (("Inactive", 0), ("Active", 1), ("Inactive", 4), ("Inactive", 2), ("Active", 3))]):
+        _arrivals(spark, extract, schema, f"{root}/landing/raw_policy.parquet")
+        alerts = ingest.lapse_alerts_stream(spark, f"{root}/landing", f"{root}/alerts", f"{root}/ck")
+    expected = [(k, at[n], at[n - 1]) for k in keys[:100] for n in (2, 4)]
+    assert sorted(map(tuple, alerts.collect())) == sorted(expected)
+    assert spark.read.format("statestore").load(f"{root}/ck").count() <= keyed_state.BUCKETS
