@@ -11,30 +11,25 @@ loses nor repeats a row:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from aurum.session import run_dir
 from aurum.streaming.ingest import ALERT_OUT, landing_stream, lapse_alerts_stream, run_to_end
+from aurum.streaming.keyed_state import follow_versions
 
 REPORT = "ClaimID string, PolicyID string, reported_at timestamp"
 ALERT = "ClaimID string, PolicyNo string, lapsed_at timestamp, reported_at timestamp"
 
 
-def _first_report_fn():
-    """The per-claim function, built here so it ships to workers by value."""
+def _first_report_step():
+    """The step that tells new claims from known ones, built here so it ships to workers by value."""
 
-    def first_report(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches))
-        if not state.exists:
-            state.update((True,))
-            first = rows.nsmallest(1, "LoadedAt")
-            yield pd.DataFrame({"ClaimID": [key[0]], "PolicyID": first["PolicyID"].to_list(),
-                                "reported_at": first["LoadedAt"].to_list()})
+    def first_report(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+        first = rows.drop_duplicates("code")
+        reports = first[first["is_new"]].rename(columns={"LoadedAt": "reported_at"})
+        return first[["ClaimID", "LoadedAt"]], reports[["ClaimID", "PolicyID", "reported_at"]]
 
     return first_report
 
@@ -42,7 +37,7 @@ def _first_report_fn():
 def first_reports_stream(spark: SparkSession, landing_dir: str, path: str, checkpoint: str) -> None:
     """Append every new claim to the folder ``path``, as it was when it first landed."""
     claims = landing_stream(spark, landing_dir, "raw_claim").select("ClaimID", "PolicyID", "LoadedAt")
-    reports = claims.groupBy("ClaimID").applyInPandasWithState(_first_report_fn(), REPORT, "known boolean", "append", "NoTimeout")
+    reports = follow_versions(claims, "ClaimID", _first_report_step(), REPORT, "append")
     run_to_end(reports.writeStream.outputMode("append").format("parquet").option("path", path), checkpoint)
 
 

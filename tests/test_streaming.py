@@ -119,3 +119,14 @@ def test_lapses_of_many_policies_need_few_state_rows(spark, scratch):
     expected = [(k, at[n], at[n - 1]) for k in keys[:100] for n in (2, 4)]
     assert sorted(map(tuple, alerts.collect())) == sorted(expected)
     assert spark.read.format("statestore").load(f"{root}/ck").count() <= keyed_state.BUCKETS
+
+
+def test_first_reports_of_many_claims_need_few_state_rows(spark, scratch):
+    root, at = f"{scratch}/many-{uuid.uuid4().hex}", [dt.datetime(2025, 1, day) for day in range(1, 4)]
+    keys, schema = [f"C{i}" for i in range(3000)], "ClaimID string, PolicyID string, LoadedAt timestamp"
+    for extract in ([(k, p, at[n]) for k in keys[1:] for p, n in (("later", 2), ("first", 1))], [(k, "again", at[0]) for k in keys]):
+        _arrivals(spark, extract, schema, f"{root}/landing/raw_claim.parquet")
+        lapsed_claims.first_reports_stream(spark, f"{root}/landing", f"{root}/reports", f"{root}/ck")
+    reports = spark.read.parquet(f"{root}/reports").collect()
+    assert sorted(map(tuple, reports)) == sorted([("C0", "again", at[0]), *((k, "first", at[1]) for k in keys[1:])])
+    assert spark.read.format("statestore").load(f"{root}/ck").count() <= keyed_state.BUCKETS
